@@ -193,9 +193,11 @@ LEFT JOIN w USING (customer_id)
 
 
 def experiment_rows(assignments: DataFrame, experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:
-    """The distinct assignment rows of one experiment."""
+    """The distinct assignment rows of one experiment (all rows when none is named)."""
+    if "experiment_id" in assignments.columns:
+        assignments = assignments.where(F.col("experiment_id") == F.lit(experiment_id))
     return distinct_rows(
-        assignments.where(F.col("experiment_id") == F.lit(experiment_id)),
+        assignments,
         "assignments",
         ["customer_id", "variant", "eligibility_flag", "exposed_flag"],
     )

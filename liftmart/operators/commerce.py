@@ -41,7 +41,7 @@ GROUP BY order_id
 def order_payment_rollup(payments: DataFrame) -> DataFrame:
     """One row per order with payments: total paid (NULL as 0) and largest installment count."""
     rows = distinct_rows(
-        payments, "payments", ["order_id", "payment_sequential", "payment_value", "payment_installments"]
+        payments, "payments", ["order_id", "payment_value", "payment_installments"]
     )
     return rows.groupBy("order_id").agg(
         F.sum(F.coalesce(F.col("payment_value"), F.lit(0.0))).cast("double").alias("payment_value"),
@@ -139,7 +139,7 @@ def order_fact_by_review(
         F.count(F.lit(1)).alias("item_count"),
     )
     pays = distinct_rows(
-        payments, "payments", ["order_id", "payment_sequential", "payment_value", "payment_installments"]
+        payments, "payments", ["order_id", "payment_value", "payment_installments"]
     ).groupBy("order_id").agg(
         F.sum("payment_value").cast("double").alias("payment_value"),
         F.max("payment_installments").cast("bigint").alias("payment_installments"),

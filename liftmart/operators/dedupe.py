@@ -42,6 +42,7 @@ def distinct_rows(df: DataFrame, table: str, columns: Sequence[str]) -> DataFram
     key = IDENTITY_KEYS.get(table)
     if key is None:
         return df.select(*columns).dropDuplicates()
+    key = [k for k in key if k in df.columns]
     wanted = list(dict.fromkeys([*key, *columns]))
     deduped = df.select(*wanted).dropDuplicates()
     return deduped.select(*columns)
