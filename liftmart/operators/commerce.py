@@ -372,3 +372,122 @@ def retention_flags(purchases: DataFrame, window_days: int = 180, bucket_seconds
         ),
         "min_days_to_next",
     )
+
+
+def _revenue_per_customer(purchases: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per purchasing customer: summed payment_value over all their orders (NULL as 0)."""
+    return (
+        purchases.select("order_id", "customer_id")
+        .join(order_payment_rollup(payments).select("order_id", "payment_value"), "order_id", "inner")
+        .groupBy("customer_id")
+        .agg(F.sum("payment_value").alias("revenue"))
+    )
+
+
+def monthly_cohort_retention(purchases: DataFrame, payments: DataFrame, window_days: int = 180) -> DataFrame:
+    """Per month of first dated order: customers, how many repeat within ``window_days``, rate, revenue.
+
+    Every input is reduced to one row per customer (profile, repeat flag,
+    revenue) before the customer-keyed joins, and the final group-by has one
+    group per month, so the plan never holds more than one row per customer.
+    """
+    dated = purchases.where(F.col("order_purchase_timestamp").isNotNull())
+    cohorts = dated.groupBy("customer_id").agg(
+        F.trunc(F.to_date(F.min("order_purchase_timestamp")), "month").alias("cohort_month")
+    )
+    return (
+        cohorts.join(retention_flags(purchases, window_days).select("customer_id", "retained_180d"), "customer_id", "left")
+        .join(_revenue_per_customer(purchases, payments), "customer_id", "left")
+        .groupBy("cohort_month")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.coalesce(F.sum("retained_180d"), F.lit(0)).cast("bigint").alias("retained_customers"),
+            F.sum(F.coalesce(F.col("revenue"), F.lit(0.0))).cast("double").alias("revenue"),
+        )
+        .select(
+            "cohort_month",
+            "customers",
+            "retained_customers",
+            (F.col("retained_customers").cast("double") / F.col("customers").cast("double")).alias("retention_rate"),
+            "revenue",
+        )
+    )
+
+
+MONTHLY_COHORT_RETENTION_SQL = f"""
+WITH c AS (SELECT customer_id, date_trunc('month', min(order_purchase_timestamp))::DATE AS cohort_month
+           FROM purchases WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1),
+     g AS ({MIN_REPEAT_GAP_SQL}),
+     rev AS (SELECT o.customer_id, sum(coalesce(p.payment_value, 0.0)) AS revenue
+             FROM purchases o JOIN (SELECT DISTINCT * FROM payments) p USING (order_id) GROUP BY 1)
+SELECT c.cohort_month,
+       CAST(count(*) AS BIGINT) AS customers,
+       CAST(sum(CASE WHEN g.min_days_to_next <= 180 THEN 1 ELSE 0 END) AS BIGINT) AS retained_customers,
+       sum(CASE WHEN g.min_days_to_next <= 180 THEN 1 ELSE 0 END) / count(*) AS retention_rate,
+       CAST(sum(coalesce(rev.revenue, 0.0)) AS DOUBLE) AS revenue
+FROM c LEFT JOIN g USING (customer_id) LEFT JOIN rev USING (customer_id)
+GROUP BY c.cohort_month
+"""
+
+
+def person_purchase_profile(
+    shoppers: DataFrame, purchases: DataFrame, payments: DataFrame, window_days: int = 180,
+    bucket_seconds: int = 86_400,
+) -> DataFrame:
+    """Order history rolled up to the person (customer_unique_id) across all their accounts.
+
+    Orders are re-keyed from account to person with one join, then the same
+    bucketed next-order sequence as the per-account retention label runs per
+    person, so consecutive orders on different accounts of one person count.
+    """
+    accounts = shoppers.select("customer_id", "customer_unique_id")
+    persons = accounts.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("accounts"))
+    owner = accounts.dropDuplicates(["customer_id"])
+    orders = purchases.select("order_id", "customer_id", "order_purchase_timestamp").join(owner, "customer_id", "inner")
+    sequenced = next_in_sequence(
+        orders.select("order_id", "customer_unique_id", "order_purchase_timestamp"),
+        "customer_unique_id", "order_purchase_timestamp", "order_id", "_next", bucket_seconds,
+    ).withColumn("_gap", whole_days(F.col("order_purchase_timestamp"), F.col("_next")))
+    pays = order_payment_rollup(payments).select("order_id", "payment_value")
+    history = (
+        sequenced.join(pays, "order_id", "left")
+        .groupBy("customer_unique_id")
+        .agg(
+            F.count_distinct("order_id").alias("order_count"),
+            F.min("order_purchase_timestamp").alias("first_purchase"),
+            F.max("order_purchase_timestamp").alias("last_purchase"),
+            F.sum(F.coalesce(F.col("payment_value"), F.lit(0.0))).cast("double").alias("total_revenue"),
+            F.min("_gap").alias("_min_gap"),
+        )
+    )
+    return persons.join(history, "customer_unique_id", "left").select(
+        "customer_unique_id",
+        F.col("accounts").cast("bigint"),
+        F.coalesce(F.col("order_count"), F.lit(0)).cast("bigint").alias("order_count"),
+        "first_purchase",
+        "last_purchase",
+        F.coalesce(F.col("total_revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce((F.col("_min_gap") <= F.lit(window_days)).cast("int"), F.lit(0)).alias("retained_180d"),
+    )
+
+
+PERSON_PURCHASE_PROFILE_SQL = f"""
+WITH a AS (SELECT customer_unique_id, count(*) AS accounts FROM shoppers GROUP BY 1),
+     o AS (SELECT p.order_id, s.customer_unique_id, p.order_purchase_timestamp
+           FROM purchases p JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM shoppers) s USING (customer_id)),
+     seq AS (SELECT *, lead(order_purchase_timestamp) OVER (PARTITION BY customer_unique_id
+                 ORDER BY order_purchase_timestamp ASC NULLS LAST, order_id) AS nxt FROM o),
+     pay AS (SELECT order_id, sum(coalesce(payment_value, 0.0)) AS paid
+             FROM (SELECT DISTINCT * FROM payments) GROUP BY 1),
+     h AS (SELECT seq.customer_unique_id, count(DISTINCT seq.order_id) AS order_count,
+                  min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase,
+                  sum(coalesce(pay.paid, 0.0)) AS total_revenue,
+                  min({whole_days_sql("order_purchase_timestamp", "nxt")}) AS min_gap
+           FROM seq LEFT JOIN pay USING (order_id) GROUP BY 1)
+SELECT a.customer_unique_id, CAST(a.accounts AS BIGINT) AS accounts,
+       CAST(coalesce(h.order_count, 0) AS BIGINT) AS order_count,
+       h.first_purchase, h.last_purchase,
+       CAST(coalesce(h.total_revenue, 0.0) AS DOUBLE) AS total_revenue,
+       CAST(coalesce(h.min_gap <= 180, false) AS INTEGER) AS retained_180d
+FROM a LEFT JOIN h USING (customer_unique_id)
+"""

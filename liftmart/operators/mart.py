@@ -207,3 +207,41 @@ def feature_list_frame(spark, features: Sequence[tuple[str, str]]) -> DataFrame:
     """(position, feature, role) rows, position counting from 1."""
     rows = [(i + 1, name, role) for i, (name, role) in enumerate(features)]
     return spark.createDataFrame(rows, "position int, feature string, role string")
+
+
+def feature_list_sql(drop_treatment: bool) -> str:
+    """DuckDB text of the ordered feature list for the channels seen in touches."""
+    channels = "SELECT DISTINCT channel FROM touchpoints WHERE channel IS NOT NULL"
+    head = [
+        "customer_city", "customer_state", "order_count", "total_revenue", "avg_order_value", "avg_review_score",
+        "avg_items_per_order", "avg_freight_value", "num_touches", "num_clicks", "total_marketing_cost",
+        "unique_channels",
+    ]
+    tail = [
+        "sessions", "avg_pages_viewed", "avg_session_duration", "add_to_cart_sessions", "checkout_sessions",
+        "purchase_sessions", "variant", "eligibility_flag", "exposed_flag", "days_since_last_purchase",
+        "days_since_last_touch", "days_from_first_touch_to_purchase", "touch_to_click_rate", "cart_rate",
+        "checkout_rate", "purchase_session_rate", "min_days_to_next", "is_treatment",
+    ]
+    if drop_treatment:
+        tail = [c for c in tail if c not in ("variant", "is_treatment")]
+
+    def fixed(names: list[str], base: int) -> str:
+        return " UNION ALL ".join(f"SELECT {base + i} AS k, '{n}' AS feature" for i, n in enumerate(names))
+
+    return f"""
+WITH ch AS (SELECT channel, row_number() OVER (ORDER BY channel) AS r FROM ({channels})),
+     f AS (
+        {fixed(head, 0)}
+        UNION ALL SELECT 100 + r, 'impressions_' || replace(lower(channel), ' ', '_') FROM ch
+        UNION ALL SELECT 10000 + r, 'clicks_' || replace(lower(channel), ' ', '_') FROM ch
+        UNION ALL {fixed(tail, 1000000)})
+SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS position, feature,
+       CASE WHEN feature IN ('customer_city', 'customer_state', 'variant') THEN 'categorical' ELSE 'numeric' END AS role
+FROM f
+ORDER BY position
+"""
+
+
+MODEL_FEATURE_LIST_SQL = feature_list_sql(False)
+PROPENSITY_COVARIATE_LIST_SQL = feature_list_sql(True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftmart.operators import audience, commerce, experiments
+from liftmart.session import run_dir
 from liftmart.sources.sinks import write_report
 from liftmart.sources.tables import read_tables
 
@@ -52,6 +53,11 @@ def ab_test_report(spark: SparkSession, root: str, report_path: str | None = Non
     return report
 
 
+def ab_test_report_saved(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """The A/B readout, always saved as one JSON document (default: a fresh folder under the shared folder)."""
+    return ab_test_report(spark, root, report_path or run_dir(spark, "ab-test-report"))
+
+
 def customer_arms(spark: SparkSession, root: str) -> DataFrame:
     """Per account: arm, treatment flag, eligibility and exposure."""
     t = read_tables(spark, root, ["shoppers", "assignments"])
@@ -97,6 +103,7 @@ def funnel_rates(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [
     "ab_test_by_state",
     "ab_test_report",
+    "ab_test_report_saved",
     "assign_arms",
     "conversion_labels",
     "conversion_ztest",

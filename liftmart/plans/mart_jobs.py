@@ -156,3 +156,8 @@ def export_journeys(spark: SparkSession, root: str, out: str | None = None) -> D
         journeys_df.orderBy("customer_id", "touch_timestamp", "session_id").write.mode("overwrite").parquet(out)
         return spark.read.parquet(out)
     return journeys_df
+
+
+def export_journeys_saved(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the journeys to ``out`` (default: a fresh folder under the shared folder) and return them."""
+    return export_journeys(spark, root, out or run_dir(spark, "journeys"))

@@ -46,9 +46,18 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared working folder, from ``spark.checkpoint.dir``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
+    """The cluster's shared working folder, from ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A session with a local master runs
+    every executor on this one machine, so when nothing is set there a fresh
+    folder in the machine's temporary space is shared by construction; it
+    is made once per session and recorded as the checkpoint folder.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="liftmart-"))
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
@@ -67,3 +76,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
     return spark.sparkContext.getCheckpointDir()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def location_tag(root: str) -> str:
+    """A short stable name for a table location, for folders derived from it."""
+    import hashlib
+
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
