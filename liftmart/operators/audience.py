@@ -285,6 +285,31 @@ FROM c CROSS JOIN a
 """
 
 
+def order_history(purchases: DataFrame, payments: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+    """Per purchasing customer, from one aggregate: first purchase, shortest repeat gap and revenue.
+
+    Orders are sequenced once (bucketed next-order times), their payment
+    rollups attached by order_id, and a single group-by on customer_id then
+    yields everything the A/B population needs from orders, so purchases are
+    reduced to customer grain in one shuffle instead of one per measure.
+    """
+    from liftmart.operators.commerce import next_purchase, order_payment_rollup
+
+    sequenced = next_purchase(purchases, bucket_seconds).withColumn(
+        "_gap", whole_days(F.col("order_purchase_timestamp"), F.col("next_purchase"))
+    )
+    paid = order_payment_rollup(payments).select("order_id", "payment_value")
+    return (
+        sequenced.join(paid, "order_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.min("order_purchase_timestamp").alias("first_purchase"),
+            F.min("_gap").alias("min_days_to_next"),
+            F.coalesce(F.sum("payment_value"), F.lit(0.0)).cast("double").alias("revenue"),
+        )
+    )
+
+
 def labelled_customers(
     shoppers: DataFrame,
     purchases: DataFrame,
@@ -297,29 +322,23 @@ def labelled_customers(
 
     This is the narrow population behind the A/B readouts; it needs only the
     columns those readouts use, so it reads far less than the full mart.
+    Three customer-grain inputs (arms, order history, first touch) meet in
+    customer_id joins.
     """
-    from liftmart.operators.commerce import order_payment_rollup
-
-    revenue = (
-        purchases.select("order_id", "customer_id")
-        .join(order_payment_rollup(payments).select("order_id", "payment_value"), "order_id", "inner")
-        .groupBy("customer_id")
-        .agg(F.sum("payment_value").alias("revenue"))
-    )
     first_touch = touchpoints.groupBy("customer_id").agg(F.min("touch_timestamp").alias("first_touch"))
     return (
         customer_arms(shoppers, assignments, experiment_id)
-        .join(purchase_profile(purchases).select("customer_id", "first_purchase"), "customer_id", "left")
+        .join(order_history(purchases, payments), "customer_id", "left")
         .join(first_touch, "customer_id", "left")
-        .join(retention_flags(purchases).select("customer_id", "retained_180d"), "customer_id", "left")
-        .join(revenue, "customer_id", "left")
         .select(
             "customer_id",
             "variant",
             "is_treatment",
             "eligibility_flag",
             conversion_flag("first_touch", "first_purchase").alias("converted_30d"),
-            F.coalesce(F.col("retained_180d"), F.lit(0)).cast("int").alias("retained_180d"),
+            F.coalesce((F.col("min_days_to_next") <= F.lit(RETENTION_WINDOW_DAYS)).cast("int"), F.lit(0)).alias(
+                "retained_180d"
+            ),
             F.coalesce(F.col("revenue"), F.lit(0.0)).cast("double").alias("revenue"),
         )
     )

@@ -204,9 +204,24 @@ SELECT c AS naive_control_rate, t AS naive_treatment_rate, t - c AS naive_differ
 
 
 def ab_test_report(labelled: DataFrame) -> DataFrame:
-    """Arm summaries with the overall z, p and lift repeated on every row, sorted by arm."""
+    """Arm summaries with the overall z, p and lift repeated on every row, sorted by arm.
+
+    The population is aggregated once, to one row per arm; the z-test is a
+    second aggregate over those few rows, so the customer-level plan runs a
+    single time (its shuffle is reused by both branches).
+    """
     summary = variant_summary(labelled)
-    test = conversion_ztest(labelled).select("z_stat", "p_value", "absolute_conversion_lift")
+    counts = summary.agg(
+        F.coalesce(F.sum(F.when(F.col("variant") == "control", F.col("customers"))), F.lit(0)).alias("n0"),
+        F.coalesce(F.sum(F.when(F.col("variant") == "control", F.col("conversions"))), F.lit(0)).alias("x0"),
+        F.coalesce(F.sum(F.when(F.col("variant") == "treatment", F.col("customers"))), F.lit(0)).alias("n1"),
+        F.coalesce(F.sum(F.when(F.col("variant") == "treatment", F.col("conversions"))), F.lit(0)).alias("x1"),
+    )
+    stats = ztest_columns(F.col("n0"), F.col("x0"), F.col("n1"), F.col("x1"))
+    test = counts.select(
+        stats["z_stat"].alias("z_stat"), stats["p_value"].alias("p_value"),
+        stats["absolute_conversion_lift"].alias("absolute_conversion_lift"),
+    )
     return summary.crossJoin(F.broadcast(test)).orderBy("variant")
 
 
