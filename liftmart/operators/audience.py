@@ -96,15 +96,15 @@ def customer_recency(shoppers: DataFrame, purchases: DataFrame, touchpoints: Dat
     """Per account: days since last purchase and last touch (to the latest purchase overall),
     and days from first touch to first purchase; NULL when an end is missing.
 
-    The as-of time is a one-row aggregate, attached with a broadcast cross
-    join whose size is one row by construction.
+    The as-of time is a one-row aggregate attached as a scalar subquery,
+    computed once and read by every row.
     """
-    as_of = F.broadcast(as_of_date(purchases))
+    as_of = as_of_date(purchases).scalar()
     return (
         customer_spine(shoppers)
         .join(purchase_profile(purchases).select("customer_id", "first_purchase", "last_purchase"), "customer_id", "left")
         .join(first_last_touch(touchpoints), "customer_id", "left")
-        .crossJoin(as_of)
+        .withColumn("as_of", as_of)
         .select(
             "customer_id",
             whole_days(F.col("last_purchase"), F.col("as_of")).alias("days_since_last_purchase"),
@@ -253,10 +253,10 @@ def assign_arms(
     """
     arm_salt = f"{experiment_id}:{seed}:"
     exposure_salt = f"{experiment_id}:{seed}:exposure:"
-    as_of = F.broadcast(as_of_date(purchases))
+    as_of = as_of_date(purchases).scalar()
     return (
         customer_purchase_profile(shoppers, purchases)
-        .crossJoin(as_of)
+        .withColumn("as_of", as_of)
         .select(
             "customer_id",
             F.lit(experiment_id).alias("experiment_id"),

@@ -123,7 +123,10 @@ def causal_effect_report(
     eligible = mart.where(F.col("eligibility_flag") == 1)
     naive = naive_effect(eligible.select("eligibility_flag", "is_treatment", F.col(outcome).alias("converted_30d")))
     weighted = iptw_effect(scored, eligible, outcome)
-    return naive.crossJoin(weighted).select(
+    weights = weighted.select(F.struct("iptw_control_rate", "iptw_treatment_rate", "iptw_ate")).scalar()
+    return naive.select(
         "naive_control_rate", "naive_treatment_rate", "naive_difference",
-        "iptw_control_rate", "iptw_treatment_rate", "iptw_ate",
+        weights["iptw_control_rate"].alias("iptw_control_rate"),
+        weights["iptw_treatment_rate"].alias("iptw_treatment_rate"),
+        weights["iptw_ate"].alias("iptw_ate"),
     )

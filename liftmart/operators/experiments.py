@@ -207,8 +207,8 @@ def ab_test_report(labelled: DataFrame) -> DataFrame:
     """Arm summaries with the overall z, p and lift repeated on every row, sorted by arm.
 
     The population is aggregated once, to one row per arm; the z-test is a
-    second aggregate over those few rows, so the customer-level plan runs a
-    single time (its shuffle is reused by both branches).
+    second aggregate over those few rows, attached to every arm row as one
+    scalar subquery holding z, p and lift together.
     """
     summary = variant_summary(labelled)
     counts = summary.agg(
@@ -219,10 +219,17 @@ def ab_test_report(labelled: DataFrame) -> DataFrame:
     )
     stats = ztest_columns(F.col("n0"), F.col("x0"), F.col("n1"), F.col("x1"))
     test = counts.select(
-        stats["z_stat"].alias("z_stat"), stats["p_value"].alias("p_value"),
-        stats["absolute_conversion_lift"].alias("absolute_conversion_lift"),
-    )
-    return summary.crossJoin(F.broadcast(test)).orderBy("variant")
+        F.struct(
+            stats["z_stat"].alias("z_stat"), stats["p_value"].alias("p_value"),
+            stats["absolute_conversion_lift"].alias("absolute_conversion_lift"),
+        )
+    ).scalar()
+    return summary.select(
+        "*",
+        test["z_stat"].alias("z_stat"),
+        test["p_value"].alias("p_value"),
+        test["absolute_conversion_lift"].alias("absolute_conversion_lift"),
+    ).orderBy("variant")
 
 
 AB_TEST_REPORT_SQL = f"""

@@ -86,7 +86,7 @@ def feature_mart(
     sessions = session_rollup(web_sessions)
     arms = experiment_rows(assignments, experiment_id)
     gaps = min_repeat_gap(purchases)
-    as_of = F.broadcast(as_of_date(purchases))
+    as_of = as_of_date(purchases).scalar()
 
     wide = (
         customers.join(orders, "customer_id", "left")
@@ -94,7 +94,7 @@ def feature_mart(
         .join(sessions, "customer_id", "left")
         .join(arms, "customer_id", "left")
         .join(gaps, "customer_id", "left")
-        .crossJoin(as_of)
+        .withColumn("as_of", as_of)
     )
     lag = whole_days(F.col("first_touch"), F.col("first_purchase"))
     variant = F.coalesce(F.col("variant"), F.lit("control"))
