@@ -81,26 +81,6 @@ def approx_session_quantiles(web_sessions: DataFrame, accuracy: int = DEFAULT_AC
     )
 
 
-APPROX_SESSION_QUANTILES_SQL = """
-SELECT landing_channel,
-       CAST(count(*) AS BIGINT) AS sessions,
-       CAST(quantile_disc(session_duration_seconds, 0.5) AS BIGINT) AS duration_p50,
-       CAST(quantile_disc(session_duration_seconds, 0.9) AS BIGINT) AS duration_p90,
-       CAST(quantile_disc(pages_viewed, 0.5) AS BIGINT) AS pages_p50,
-       CAST(quantile_disc(pages_viewed, 0.9) AS BIGINT) AS pages_p90
-FROM (SELECT DISTINCT * FROM web_sessions)
-GROUP BY landing_channel
-"""
-
-
-# Measures whose medians fill missing values in model preprocessing: (measure, table).
-FEATURE_MEASURES = (
-    ("cost", "touchpoints"),
-    ("pages_viewed", "web_sessions"),
-    ("session_duration_seconds", "web_sessions"),
-)
-
-
 def approx_feature_medians(
     touchpoints: DataFrame, web_sessions: DataFrame, accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:
@@ -130,14 +110,14 @@ def approx_feature_medians(
     return cost.unionByName(session_measures)
 
 
-APPROX_FEATURE_MEDIANS_SQL = """
-SELECT 'cost' AS measure, CAST(count(cost) AS BIGINT) AS non_null, CAST(median(cost) AS DOUBLE) AS approx_median
-FROM (SELECT DISTINCT * FROM touchpoints)
-UNION ALL
-SELECT 'pages_viewed', CAST(count(pages_viewed) AS BIGINT), CAST(median(pages_viewed) AS DOUBLE)
-FROM (SELECT DISTINCT * FROM web_sessions)
-UNION ALL
-SELECT 'session_duration_seconds', CAST(count(session_duration_seconds) AS BIGINT),
-       CAST(median(session_duration_seconds) AS DOUBLE)
-FROM (SELECT DISTINCT * FROM web_sessions)
-"""
+def weekly_channel_reach(touchpoints: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Per week (starting Monday) and channel: approximate distinct customers, merged from daily sketches.
+
+    The daily sketches are the table a dashboard stores once per day; a week
+    is the union of its seven sketches, so the weekly figure never rescans
+    touches and a customer seen on several days counts once.
+    """
+    daily = channel_reach_sketches(touchpoints, lg_k).withColumn(
+        "week", F.to_date(F.date_trunc("week", F.col("day")))
+    )
+    return merge_reach(daily, "week", "channel")

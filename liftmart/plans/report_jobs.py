@@ -116,6 +116,11 @@ def approx_channel_reach(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_channel_reach(read_table(spark, root, "touchpoints"))
 
 
+def weekly_channel_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per week and channel: sketched distinct customers, merged from daily sketches."""
+    return sketches.weekly_channel_reach(read_table(spark, root, "touchpoints"))
+
+
 def approx_session_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per landing channel: approximate p50 and p90 of duration and pages."""
     return sketches.approx_session_quantiles(read_table(spark, root, "web_sessions"))

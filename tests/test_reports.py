@@ -158,3 +158,27 @@ def test_touch_rollup_stream_survives_restart(spark, tmp_path):
     assert rows["a"]["first_touch"] == T(2022, 12, 1)
     assert rows["b"]["num_touches"] == 0 and rows["b"]["unique_channels"] == 0
     assert os.path.isdir(f"{base}/ck")
+
+
+def test_weekly_reach_counts_a_customer_once(spark):
+    root = f"{data_root()}/odd"
+    touches = spark.read.parquet(f"{root}/touchpoints.parquet")
+    ours = {(r["week"], r["channel"]): r["approx_customers"] for r in sketches.weekly_channel_reach(touches).collect()}
+    exact = touches.groupBy(F.to_date(F.date_trunc("week", "touch_timestamp")).alias("week"), "channel").agg(
+        F.count_distinct("customer_id").alias("n"))
+    assert ours == {(r["week"], r["channel"]): r["n"] for r in exact.collect()}
+
+
+def test_feature_medians_within_rank_tolerance(spark):
+    root = f"{data_root()}/odd"
+    touches = spark.read.parquet(f"{root}/touchpoints.parquet")
+    sessions = spark.read.parquet(f"{root}/web_sessions.parquet")
+    result = {r["measure"]: r for r in sketches.approx_feature_medians(touches, sessions).collect()}
+    con = duckdb.connect()
+    for measure, table in (("cost", "touchpoints"), ("pages_viewed", "web_sessions"),
+                           ("session_duration_seconds", "web_sessions")):
+        values = con.execute(
+            f"SELECT {measure} FROM (SELECT DISTINCT * FROM read_parquet('{root}/{table}.parquet')) "
+            f"WHERE {measure} IS NOT NULL").df()[measure].to_numpy()
+        assert result[measure]["non_null"] == len(values)
+        assert _exact_rank_ok(values, result[measure]["approx_median"], 0.5)
