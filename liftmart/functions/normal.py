@@ -11,7 +11,8 @@ arithmetic so it runs inside the query on every row:
   cut after 90 levels.
 
 Both parts agree with ``math.erfc`` to about 1e-13 relative error, far below
-what a p-value needs, and Spark and DuckDB evaluate the same text.
+what a p-value needs. DuckDB evaluates this text; Spark columns use the
+library erfc that ships with Spark (see :func:`two_sided_p`).
 """
 
 from __future__ import annotations
@@ -70,26 +71,15 @@ def two_sided_p_sql(z: str) -> str:
 
 
 def two_sided_p(z: Column | str) -> Column:
-    """Column form of :func:`two_sided_p_sql`.
+    """erfc(|z| / sqrt 2) as a column; NULL stays NULL.
 
-    The expansion refers to x many times, so x is bound once with a lambda over
-    a one-element array instead of being recomputed at every reference.
+    Spark evaluates erfc with the complementary error function of Apache
+    Commons Math, which ships with Spark, through the built-in ``reflect``;
+    it agrees with :func:`erfc_reference` (the text DuckDB evaluates) to
+    about 1e-13 and keeps the plan small, because the p-value is only ever
+    computed on a handful of aggregated rows.
     """
     z = F.col(z) if isinstance(z, str) else z
     x = F.abs(z) / F.lit(math.sqrt(2.0))
-    return F.aggregate(
-        F.array(x), F.lit(None).cast("double"), lambda _acc, v: _erfc_column(v)
-    )
-
-
-def _erfc_column(x: Column) -> Column:
-    coefficients = _series_coefficients()
-    horner = F.lit(coefficients[-1])
-    for c in reversed(coefficients[:-1]):
-        horner = F.lit(c) + (x * x) * horner
-    series = F.lit(1.0) - x * horner
-    fraction = x
-    for k in range(FRACTION_DEPTH, 0, -1):
-        fraction = x + F.lit(k / 2.0) / fraction
-    tail = F.exp(-(x * x)) / F.lit(math.sqrt(math.pi)) / fraction
-    return F.when(x < F.lit(SERIES_LIMIT), series).otherwise(tail)
+    erfc = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), x.cast("double"))
+    return F.when(z.isNotNull(), erfc.cast("double"))

@@ -33,6 +33,17 @@ TOUCH_COLUMNS = [
     "cost",
 ]
 
+# The touch columns the per-customer touch summary and the pivots read.
+SUMMARY_TOUCH_COLUMNS = [
+    "customer_id",
+    "session_id",
+    "touch_timestamp",
+    "channel",
+    "impression_flag",
+    "click_flag",
+    "cost",
+]
+
 SESSION_COLUMNS = [
     "session_id",
     "customer_id",
@@ -139,7 +150,7 @@ def touch_summary_aggregates(channels: Sequence[str] | None = None) -> list:
 
 def touch_rollup(touchpoints: DataFrame) -> DataFrame:
     """Per-customer touch summary: first/last touch, touches with a channel, clicks, cost, channels."""
-    touches = distinct_touches(touchpoints)
+    touches = distinct_touches(touchpoints, SUMMARY_TOUCH_COLUMNS)
     return touches.groupBy("customer_id").agg(*touch_summary_aggregates())
 
 
@@ -158,7 +169,7 @@ GROUP BY customer_id
 
 def _pivot(touchpoints: DataFrame, measure: str, flag: str, channels: Sequence[str] | None) -> DataFrame:
     channels = list(channels) if channels is not None else observed_channels(touchpoints)
-    touches = distinct_touches(touchpoints).where(F.col("channel").isNotNull())
+    touches = distinct_touches(touchpoints, SUMMARY_TOUCH_COLUMNS).where(F.col("channel").isNotNull())
     return touches.groupBy("customer_id").agg(
         *[
             F.coalesce(F.sum(F.when(F.col("channel") == F.lit(c), F.col(flag))), F.lit(0))

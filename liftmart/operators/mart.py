@@ -34,6 +34,7 @@ from liftmart.operators.commerce import (
 )
 from liftmart.operators.dedupe import distinct_rows
 from liftmart.operators.journeys import (
+    SUMMARY_TOUCH_COLUMNS,
     distinct_touches,
     observed_channels,
     session_rollup,
@@ -82,7 +83,11 @@ def feature_mart(
     channels = list(channels) if channels is not None else observed_channels(touchpoints)
     customers = distinct_rows(shoppers, "shoppers", CUSTOMER_COLUMNS)
     orders = customer_order_rollup(order_fact(purchases, basket_lines, payments, reviews))
-    touches = distinct_touches(touchpoints).groupBy("customer_id").agg(*touch_summary_aggregates(channels))
+    touches = (
+        distinct_touches(touchpoints, SUMMARY_TOUCH_COLUMNS)
+        .groupBy("customer_id")
+        .agg(*touch_summary_aggregates(channels))
+    )
     sessions = session_rollup(web_sessions)
     arms = experiment_rows(assignments, experiment_id)
     gaps = min_repeat_gap(purchases)

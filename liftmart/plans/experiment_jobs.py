@@ -46,9 +46,14 @@ def ab_test_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ab_test_report(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
-    """The A/B readout; with ``report_path``, also saved as one JSON document."""
+    """The A/B readout; with ``report_path``, also saved as one JSON document.
+
+    When saving, the report (one row per arm) is computed once and its rows
+    are both written and returned, so the population plan runs a single time.
+    """
     report = experiments.ab_test_report(labelled_population(spark, root))
     if report_path:
+        report = spark.createDataFrame(report.collect(), report.schema)
         write_report(experiments.ab_report_document(report), report_path)
     return report
 
