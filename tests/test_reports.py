@@ -182,3 +182,40 @@ def test_feature_medians_within_rank_tolerance(spark):
             f"WHERE {measure} IS NOT NULL").df()[measure].to_numpy()
         assert result[measure]["non_null"] == len(values)
         assert _exact_rank_ok(values, result[measure]["approx_median"], 0.5)
+
+
+def test_streamed_scores_equal_batch_scores(spark, tmp_path):
+    import json
+    import random
+
+    from liftmart.operators import modeling
+    from liftmart.streaming import scoring
+
+    features = [("x", "numeric"), ("city", "categorical")]
+    rng = random.Random(3)
+    rows = [(f"k{i}", rng.random(), rng.choice(["north", "south"]), 0) for i in range(200)]
+    rows = [(k, x, c, int(x > 0.5)) for k, x, c, _ in rows]
+    train = spark.createDataFrame(rows, "customer_id string, x double, city string, y int")
+    model = modeling.fit_classifier(train, features, "y", modeling.BoostingParams(trees=4))
+    folder = str(tmp_path / "model")
+    modeling.SavedModel(model, features, "y").save(spark, folder)
+    batch = {r[0]: (r[1], r[2]) for r in modeling.score(model, train, features, "customer_id", "conversion_probability").collect()}
+
+    landing = tmp_path / "landing"
+    out, checkpoint = str(tmp_path / "scores"), str(tmp_path / "ck")
+    # records travel as JSON; numbers as text, some without a city, one with an unreadable number
+    records = [{"customer_id": k, "x": str(x)} | ({"city": c} if i % 3 else {}) for i, (k, x, c, _) in enumerate(rows)]
+    records.append({"customer_id": "bad", "x": "not a number", "city": "west", "other": 1})
+    for part, chunk in enumerate((records[:120], records[120:])):
+        folder_part = landing / str(part)
+        folder_part.mkdir(parents=True)
+        (folder_part / "records.json").write_text("\n".join(json.dumps(r) for r in chunk) + "\n")
+        scoring.start_scoring(scoring.score_arrivals(spark, folder, str(landing)), out, checkpoint).awaitTermination()
+    streamed = {r[0]: (r[1], r[2]) for r in spark.read.parquet(out).collect()}
+    assert len(streamed) == len(records) and spark.read.parquet(out).count() == len(records)
+    aligned = spark.createDataFrame(
+        [(r["customer_id"], r["x"], r.get("city")) for r in records], "customer_id string, x string, city string")
+    expected = {r[0]: (r[1], r[2]) for r in modeling.score(model, aligned, features, "customer_id",
+                                                           "conversion_probability").collect()}
+    assert streamed == expected
+    assert all(streamed[k] == batch[k] for k, _, _, _ in rows[1::3])
