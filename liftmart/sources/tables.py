@@ -216,16 +216,20 @@ def source_inventory(
     Row counts come from one aggregate per present table; Parquet answers a
     bare count from file footers without decoding columns.
     """
+    return _inventory(spark, root, list(names), {})
+
+
+def _inventory(spark: SparkSession, root: str, names: list[str], found: dict[str, DataFrame]) -> DataFrame:
     schema = "table_name string, present boolean, row_count bigint"
     parts: list[DataFrame] = []
     for name in names:
-        try:
-            df = read_table(spark, root, name)
-        except FileNotFoundError:
-            parts.append(
-                spark.createDataFrame([(name, False, None)], schema)
-            )
-            continue
+        df = found.get(name)
+        if df is None:
+            try:
+                df = read_table(spark, root, name)
+            except FileNotFoundError:
+                parts.append(spark.createDataFrame([(name, False, None)], schema))
+                continue
         parts.append(
             df.select(F.lit(1).alias("one"))
             .agg(F.count("*").alias("row_count"))
@@ -244,14 +248,19 @@ def source_inventory(
 def check_raw_sources(
     spark: SparkSession, root: str, names: Iterable[str] = REQUIRED_TABLES
 ) -> DataFrame:
-    """Check every required table; fail once naming all absent ones, else return the inventory."""
+    """Check every required table; fail once naming all absent ones, else return the inventory.
+
+    Each table is opened once: the frames found while checking are the ones
+    the inventory counts.
+    """
     names = list(names)
+    found: dict[str, DataFrame] = {}
     missing = []
     for name in names:
         try:
-            read_table(spark, root, name)
+            found[name] = read_table(spark, root, name)
         except FileNotFoundError:
             missing.append(name)
     if missing:
         raise MissingTablesError(root, missing)
-    return source_inventory(spark, root, names)
+    return _inventory(spark, root, names, found)
