@@ -51,7 +51,7 @@ def erfc_sql(x: str) -> str:
     return f"(CASE WHEN {x} < {_num(SERIES_LIMIT)} THEN {series} ELSE {tail} END)"
 
 
-def erfc_reference(x: float) -> float:
+def erfc_expansion(x: float) -> float:
     """Pure-Python evaluation of the same expansion, for checking."""
     if x < SERIES_LIMIT:
         coefficients = _series_coefficients()
@@ -75,7 +75,7 @@ def two_sided_p(z: Column | str) -> Column:
 
     Spark evaluates erfc with the complementary error function of Apache
     Commons Math, which ships with Spark, through the built-in ``reflect``;
-    it agrees with :func:`erfc_reference` (the text DuckDB evaluates) to
+    it agrees with :func:`erfc_expansion` (the text DuckDB evaluates) to
     about 1e-13 and keeps the plan small, because the p-value is only ever
     computed on a handful of aggregated rows.
     """
