@@ -20,12 +20,12 @@ ANSWER_TYPE = pa.schema([("block", pa.int32()), ("keys", pa.binary()), ("owners"
 
 
 def digits(spark: SparkSession) -> int:
-    """Number of leading digits by which keys meet: a few for each shuffle partition."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Number of leading digits by which keys meet: one for each shuffle partition."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """``block``, ``doc_id`` and ``text`` of all documents; a block holds a quarter of a shuffle partition's texts."""
+    """``block``, ``doc_id`` and ``text`` of all documents; a block holds half of a shuffle partition's texts."""
     count = 2 * digits(docs.sparkSession)
     return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
