@@ -36,11 +36,12 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def slices(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about ``SLICE_BYTES``: first and last text (exclusive), their bytes and bounds."""
+def slices(data: np.ndarray, bounds: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of whole texts of about ``SLICE_BYTES``, ``most`` texts each: first and last text (exclusive), their bytes and bounds."""
     first = 0
     while first < len(bounds) - 1:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, "right")) - 1)
+        last = min(last, first + most)
         yield first, last, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last
 
@@ -114,3 +115,21 @@ def covered(starts: np.ndarray, length: int, total: int) -> np.ndarray:
     """Which of ``total`` positions lie in a range of ``length`` that begins at one of ``starts``."""
     edges = np.bincount(starts, minlength=total + 1) - np.bincount(starts + length, minlength=total + 1)[: total + 1]
     return np.cumsum(edges[:total]) > 0
+
+
+def shingles(hashes: np.ndarray, before: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of ``size`` words in one text, and its text; a shorter text's words are one run."""
+    whole = np.flatnonzero(whole_runs(before, size))
+    counts = np.diff(before)
+    text = np.repeat(np.arange(len(counts)), counts)
+    keys, texts = [runs(hashes, size)[whole]], [text[whole]]
+    for short in range(1, size):
+        at = np.flatnonzero(counts == short)
+        run = np.full(len(at), short, np.uint64)
+        for j in range(short):
+            run = run * np.uint64(BASE) + hashes[before[at] + j]
+        keys.append(mixed(run))
+        texts.append(at)
+    texts = np.concatenate(texts)
+    order = np.argsort(texts, kind="stable")
+    return np.concatenate(keys)[order], texts[order]
