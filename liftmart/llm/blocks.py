@@ -20,14 +20,22 @@ ANSWER_TYPE = pa.schema([("block", pa.int32()), ("keys", pa.binary()), ("owners"
 
 
 def digits(spark: SparkSession) -> int:
-    """Number of leading digits by which keys meet: one for each shuffle partition."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Number of leading digits by which keys meet: one for every two shuffle partitions.
 
+    Each block sends a row for each digit, so more of them would mean many small rows.
+    """
+    return (int(spark.conf.get("spark.sql.shuffle.partitions")) + 1) // 2
 
-def text_blocks(docs: DataFrame) -> DataFrame:
-    """``block``, ``doc_id`` and ``text`` of all documents; a block holds half of a shuffle partition's texts."""
-    count = 2 * digits(docs.sparkSession)
-    return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+def text_blocks(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """``block``, ``doc_id``, ``text`` and ``rest`` (the ``carried`` columns) of all documents.
+
+    A block holds about half of a shuffle partition's texts.
+    """
+    count = 4 * digits(docs.sparkSession)
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block")
+    rest = [F.struct(*carried).alias("rest")] if carried else []
+    return docs.select(block, F.col("doc_id").cast("long"), F.col("text").cast("string"), *rest)
 
 
 def questions(block: int, digits: int, keys: np.ndarray, owners: np.ndarray | None = None) -> pa.Table:

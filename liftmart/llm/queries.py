@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftmart.llm import fingerprints, fluency, language, mixing, neighbours, passages, suffixes, tokens, toxicity
+from liftmart.llm import fingerprints, fluency, language, mixing, neighbours, passages, suffixes, token_groups, tokens, toxicity
 
 #: The rank file that token queries use, in the folder of tokenizer files.
 RANKS = "byte_bpe_50k.tiktoken"
@@ -56,6 +56,11 @@ def token_digests(spark: SparkSession, tables: str, tokenizers: str | None = Non
     )
 
 
+def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are near duplicates of each other."""
+    return token_groups.near_duplicates(table(spark, tables, "documents"))
+
+
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The five nearest vectors to every fiftieth."""
     return neighbours.nearest_vectors(table(spark, tables, "embeddings"), "vec_id % 50 = 0", 5)

@@ -113,17 +113,25 @@ def sort_runs(asked: DataFrame) -> DataFrame:
     return asked.groupBy("digit").applyInArrow(find, blocks.ANSWERS)
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Which bytes belong to characters all of whose bytes are ``gone``."""
+    character = np.cumsum((data & 0xC0) != 0x80)
+    return np.bincount(character, ~gone)[character] == 0 if len(data) else gone
+
+
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, cut_characters: bool = True, carried: list[str] | None = None) -> DataFrame:
     """Each document without the bytes of ``length``-byte strings that start more than once in all texts.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
-    stretches) and ``kept`` (the other bytes, which may cut a character) for
-    every row of ``docs``. Every occurrence goes, the first one included, and
+    stretches) and ``kept`` (the other bytes) for every row of ``docs``, and with
+    ``carried`` these columns of it as a struct ``rest``. Bytes of a character go
+    singly, or only together if ``cut_characters`` is false. Every occurrence goes, the first one included, and
     occurrences may overlap. Strings are judged on the input and lie in one
     text. A null text is empty; texts below ``length`` bytes stay whole; two
     equal rows are two texts.
     """
-    texts = blocks.text_blocks(docs)
+    texts = blocks.text_blocks(docs, carried)
+    returned = KEPT + (f", rest {texts.schema['rest'].dataType.simpleString()}" if carried else "")
     digits = blocks.digits(docs.sparkSession)
 
     def runs_of(table: pa.Table) -> list[Runs]:
@@ -156,16 +164,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return settled[pair], shown
 
     def ask_suffixes(table: pa.Table, told: pa.Table) -> pa.Table:
-        if not len(table):
-            return blocks.QUESTION_TYPE.empty_table()
         found = runs_of(table)
         shown = np.split(fates(found, told)[1], np.cumsum([len(r.starts) for r in found]))
         keys = joined([r.suffixes(chosen)[1] for r, chosen in zip(found, shown)])
         return blocks.questions(table["block"][0].as_py(), digits, np.unique(keys))
 
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
-        if not len(table):
-            return KEPT_TYPE.empty_table()
         found = runs_of(table)
         about_runs = told["owners"].to_pandas().map(len).to_numpy(int) > 0
         settled, shown = fates(found, told.filter(pa.array(about_runs)))
@@ -176,6 +180,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for (first, last, data, bounds), run, done, (at, keys) in zip(slices(*utf8(table["text"])), found, np.split(settled, cuts), suffixes):
             sizes = np.bincount(run.starts[done], minlength=run.total + 1) - np.bincount(run.ends[done] - 1 + length, minlength=run.total + 1)
             gone = (np.cumsum(sizes[:-1]) > 0) | covered(at[np.isin(keys, shared)], length, run.total)
+            if not cut_characters:
+                gone = whole_characters(data, gone)
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
             full = bounds[:-1][np.diff(bounds) > 0]
@@ -188,10 +194,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 np.diff(np.concatenate([[0], np.cumsum(begins)])[bounds]).astype(np.int64),
                 strings(data[~gone], bounds - removed, pa.binary()),
             ], schema=KEPT_TYPE))
-        return pa.concat_tables(out)
+        kept = pa.concat_tables(out)
+        return kept.append_column("rest", table["rest"]) if carried else kept
 
     by_block = texts.groupBy("block")
     sorted_runs = sort_runs(by_block.applyInArrow(ask_runs, blocks.QUESTIONS))
     asked = by_block.cogroup(sorted_runs.groupBy("block")).applyInArrow(ask_suffixes, blocks.QUESTIONS)
     told = sorted_runs.unionByName(blocks.elsewhere(asked))
-    return by_block.cogroup(told.groupBy("block")).applyInArrow(remove, KEPT)
+    return by_block.cogroup(told.groupBy("block")).applyInArrow(remove, returned)
