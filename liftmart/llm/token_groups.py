@@ -18,6 +18,8 @@ Documents that links connect already are not compared again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -35,6 +37,8 @@ LIKENESS = 80
 SPARE = 20
 #: Documents of a group that are compared at once, about.
 PART = 1000
+#: Up to so many rows of two or three numbers are sent to every executor.
+SENT = 500_000
 #: So many of the most frequent tokens come last in the order, the most frequent at the end.
 FREQUENT = 200_000
 
@@ -71,14 +75,19 @@ def set_keys(tokens: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return (np.diff(sums[cuts]) * np.uint64(0x9E3779B97F4A7C15) ^ np.diff(cuts).astype(np.uint64)).view(np.int64)
 
 
-def frequent_tokens(texts: DataFrame) -> np.ndarray:
-    """Tokens that several documents of a block have, the most frequent last: at most ``FREQUENT``."""
+def frequent_tokens(docs: DataFrame) -> np.ndarray:
+    """Tokens that many documents have, the most frequent last: at most ``FREQUENT``.
+
+    A batch of documents counts those that more than a thousandth of it has.
+    """
 
-    def count(table: pa.Table) -> pa.Table:
-        seen, times = np.unique(token_sets(table["text"])[0], return_counts=True)
-        return pa.table({"token": seen[times > 2].view(np.int64), "n": times[times > 2]})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, times = np.unique(token_sets(batch["text"])[0], return_counts=True)
+            many = times > 2 + len(batch) // 1000
+            yield pa.record_batch({"token": seen[many].view(np.int64), "n": times[many]})
 
-    counts = texts.groupBy("block").applyInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
     return top["token"].to_numpy()[::-1].view(np.uint64) if len(top) else np.zeros(0, np.uint64)
 
@@ -98,28 +107,46 @@ def probes_of(tokens: np.ndarray, cuts: np.ndarray, frequent: np.ndarray, places
 
 
 def profiles(docs: DataFrame) -> DataFrame:
-    """Each document's set size and key; with one of each key in a block, its tokens and the probes it shares."""
+    """Each document's set size and key; with one document of each key, its tokens and the probes it shares.
+
+    Equal sets have one key. The lowest block that has a key speaks for it.
+    """
     texts = blocks.text_blocks(docs)
     digits = blocks.digits(docs.sparkSession)
-    top = frequent_tokens(texts)
+    top = frequent_tokens(docs)
     places = np.argsort(top)
     frequent = top[places]
 
-    def ask(table: pa.Table) -> pa.Table:
-        probes, _ = probes_of(*token_sets(table["text"]), frequent, places)
+    def ask_keys(table: pa.Table) -> pa.Table:
+        keys = np.unique(set_keys(*token_sets(table["text"])).view(np.uint64))
+        block = table["block"][0].as_py()
+        return blocks.questions(block, digits, keys, np.full(len(keys), block, np.int64))
+
+    def leading_probes(nodes: np.ndarray, tokens: np.ndarray, cuts: np.ndarray, taken: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The probes of the first document of each key that no lower block has, and their documents."""
+        leads = np.zeros(len(nodes), bool)
+        leads[np.unique(nodes, return_index=True)[1]] = True
+        leads &= ~np.isin(nodes.view(np.uint64), blocks.unpack(taken["keys"])[0])
+        probes, text = probes_of(tokens, cuts, frequent, places)
+        return probes[leads[text]], text[leads[text]]
+
+    def ask_probes(table: pa.Table, taken: pa.Table) -> pa.Table:
+        tokens, cuts = token_sets(table["text"])
+        probes, _ = leading_probes(set_keys(tokens, cuts), tokens, cuts, taken)
         return blocks.questions(table["block"][0].as_py(), digits, np.unique(probes))
 
     def describe(table: pa.Table, told: pa.Table) -> pa.Table:
-        if not len(table):
-            return PROFILE_TYPE.empty_table()
+        # answers about probes come without owners
+        about_probes = told["owners"].to_pandas().map(len).to_numpy(int) == 0
         tokens, cuts = token_sets(table["text"])
         nodes = set_keys(tokens, cuts)
-        probes, text = probes_of(tokens, cuts, frequent, places)
-        leads = np.zeros(len(nodes), bool)
-        leads[np.unique(nodes, return_index=True)[1]] = True
-        probes, text = probes[leads[text]], text[leads[text]]
+        probes, text = leading_probes(nodes, tokens, cuts, told.filter(pa.array(~about_probes)))
+        told = told.filter(pa.array(about_probes))
         seen, times = np.unique(probes, return_counts=True)
         shared = np.isin(probes, np.union1d(seen[times > 1], blocks.unpack(told["keys"])[0]))
+        # too few of them, and no other set can be similar
+        common = np.bincount(text[shared], minlength=len(nodes))
+        shared &= (common > (np.diff(cuts) * LIKENESS + 99) // 100 // SPARE)[text]
         own = np.split(probes[shared].view(np.int64), np.searchsorted(text[shared], np.arange(1, len(nodes))))
         return pa.table([
             table["doc_id"], np.diff(cuts), nodes,
@@ -128,10 +155,16 @@ def profiles(docs: DataFrame) -> DataFrame:
         ], schema=PROFILE_TYPE)
 
     by_block = texts.groupBy("block")
-    told = blocks.elsewhere(by_block.applyInArrow(ask, blocks.QUESTIONS))
+    taken = blocks.first_owners(by_block.applyInArrow(ask_keys, blocks.QUESTIONS))
+    told = taken.unionByName(blocks.elsewhere(by_block.cogroup(taken.groupBy("block")).applyInArrow(ask_probes, blocks.QUESTIONS)))
     return by_block.cogroup(told.groupBy("block")).applyInArrow(describe, PROFILE)
 
 
+def at_hand(nodes: DataFrame) -> DataFrame:
+    """``nodes`` marked to be sent to every executor if there are at most ``SENT`` of them; else joins shuffle."""
+    return F.broadcast(nodes) if nodes.count() <= SENT else nodes
+
+
 @F.pandas_udf("boolean")
 def linked(one: pd.Series, other: pd.Series) -> pd.Series:
     """Whether two sets of tokens are similar enough."""
@@ -147,6 +180,8 @@ def linked(one: pd.Series, other: pd.Series) -> pd.Series:
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``node``, ``other`` whose token sets are linked."""
+    nodes = stored(pairs.select("node").union(pairs.select("other")).distinct(), "compared")
+    sets = sets.join(at_hand(nodes), "node", "left_semi")
     others = sets.select(F.col("node").alias("other"), F.col("tokens").alias("other_tokens"))
     return pairs.join(sets, "node").join(others, "other").where(linked("tokens", "other_tokens")).select("node", "other")
 
@@ -215,6 +250,7 @@ def linked_in_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
         changed = roots != np.arange(len(roots))
         return pa.table({"node": nodes[changed], "other": nodes[roots[changed]]})
 
+    sets = sets.join(at_hand(stored(members.select("node").distinct(), "compared")), "node", "left_semi")
     return met.join(sets, "node").groupBy(F.pmod("meeting", F.lit(tasks)).alias("task")).applyInArrow(link, "node long, other long")
 
 
@@ -230,12 +266,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     described = stored(profiles(docs), "profiles")
     sharing = described.where("probes is not null")
-    sets = sharing.groupBy("node").agg(F.first("tokens").alias("tokens"))
-    held = stored(sharing.select("node", "n_shingles", F.explode("probes").alias("token")).distinct(), "probes")
+    sets = sharing.select("node", "tokens")
+    held = sharing.select("node", "n_shingles", (F.size("probes") / F.col("n_shingles")).alias("share"), F.explode("probes").alias("token"))
 
     # the more of its tokens a document shares, the nearer it is to the middle of its group
-    middle = held.groupBy("node").agg((F.count("*") / F.first("n_shingles")).alias("share"))
-    ranked = held.join(middle, "node").select("token", "node", "n_shingles", F.struct("share", "node", "n_shingles").alias("standing"))
+    ranked = held.select("token", "node", "n_shingles", F.struct("share", "node", "n_shingles").alias("standing"))
     leads = ranked.groupBy("token").agg(F.max("standing").alias("lead"))
     choices = ranked.join(leads, "token").where("lead > standing").groupBy("node", "n_shingles", "lead").count()
     choices = choices.where(similar("n_shingles", "lead.n_shingles")).where(f"count > floor(least(n_shingles, lead.n_shingles) / {SPARE})")
@@ -245,7 +280,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     connected = components(links)
 
     # the token-group matrix: a document without a group is its own
-    member = held.join(groups, "node", "left").join(connected, "node", "left").select("token", "node", "n_shingles", F.coalesce("group", "node").alias("group"), F.coalesce("root", "node").alias("root"))
+    member = held.join(at_hand(groups), "node", "left").join(at_hand(connected), "node", "left").select("token", "node", "n_shingles", F.coalesce("group", "node").alias("group"), F.coalesce("root", "node").alias("root"))
     matrix = member.groupBy("token", "group").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("root").alias("low"), F.max("root").alias("high"))
     several = matrix.groupBy("token").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.min("low").alias("a"), F.max("high").alias("b")).where("first < last and a < b").select("token")
     asking = stored(member.join(several, "token"), "asking")
