@@ -25,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from liftmart.llm import blocks
 from liftmart.llm.text import LOWER, RangeHash, shingles, slices, utf8, words
@@ -165,7 +166,7 @@ def at_hand(nodes: DataFrame) -> DataFrame:
     return F.broadcast(nodes) if nodes.count() <= SENT else nodes
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def linked(one: pd.Series, other: pd.Series) -> pd.Series:
     """Whether two sets of tokens are similar enough."""
     out = []
