@@ -15,18 +15,22 @@ from pyspark.sql import functions as F
 # The accepted shapes: ISO date, optionally followed by ' ' or 'T' and a time.
 ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
 
+# Trimmed on both sides: space, tab, line breaks, vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
 
 def parse_timestamp_text(text: Column | str) -> Column:
     """TIMESTAMP_NTZ from an ISO-like text, NULL when unreadable."""
     text = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     # try_cast rejects impossible dates (2023-02-30) and times (25:00:00)
     return F.when(trimmed.rlike(ISO_TIMESTAMP_PATTERN), trimmed.try_cast("timestamp_ntz"))
 
 
 def parse_timestamp_text_sql(column: str) -> str:
     """The same parse as DuckDB SQL text."""
-    trimmed = f"trim({column})"
+    spaces = " || ".join(f"chr({ord(space)})" for space in WHITE_SPACE)
+    trimmed = f"trim({column}, {spaces})"
     return (
         f"CASE WHEN regexp_full_match({trimmed}, '{ISO_TIMESTAMP_PATTERN[1:-1]}') "
         f"THEN TRY_CAST({trimmed} AS TIMESTAMP) END"

@@ -19,9 +19,6 @@ from liftmart.functions.naming import slug_of
 from liftmart.operators.dedupe import distinct_rows
 from liftmart.operators.ordered import position_in_sequence
 
-# Safety bound on pivot width: channels come from a small marketing catalogue.
-MAX_CHANNELS = 1000
-
 TOUCH_COLUMNS = [
     "customer_id",
     "session_id",
@@ -75,18 +72,10 @@ def observed_channels(touchpoints: DataFrame) -> list[str]:
     """Distinct non-NULL channel texts, sorted by code point.
 
     The list decides the pivot's column names, so it has to reach the driver;
-    it is a distinct over one column with map-side aggregation and is bounded
-    by the marketing catalogue (checked against ``MAX_CHANNELS``).
+    it is a distinct over one column with map-side aggregation, as long as the
+    pivot is wide.
     """
-    rows = (
-        touchpoints.select("channel")
-        .where(F.col("channel").isNotNull())
-        .distinct()
-        .limit(MAX_CHANNELS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CHANNELS:
-        raise ValueError(f"more than {MAX_CHANNELS} distinct channels; refusing to pivot")
+    rows = touchpoints.select("channel").where(F.col("channel").isNotNull()).distinct().collect()
     channels = sorted(r["channel"] for r in rows)
     check_channel_slugs(channels)
     return channels

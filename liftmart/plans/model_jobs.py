@@ -26,12 +26,12 @@ RETENTION_LABEL = "retained_180d"
 
 def mart_folder(spark: SparkSession, root: str) -> str:
     """Default location of the saved feature mart built from ``root``."""
-    return f"{shared_dir(spark)}/marts/{location_tag(root)}"
+    return f"{shared_dir(spark)}/marts/{location_tag(spark, root)}"
 
 
 def model_folder(spark: SparkSession, root: str, label: str) -> str:
     """Default location of the model for ``label`` trained on the mart built from ``root``."""
-    return f"{shared_dir(spark)}/models/{location_tag(root)}/{label}"
+    return f"{shared_dir(spark)}/models/{location_tag(spark, root)}/{label}"
 
 
 def saved_mart(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +42,7 @@ def saved_mart(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ensure_mart(spark: SparkSession, root: str) -> DataFrame:
-    """The saved mart built from ``root``, building and saving it when it is not there yet."""
+    """The saved mart built from the files now in ``root``, building and saving it when there is none."""
     path = mart_folder(spark, root)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         build_feature_mart(spark, root, path)

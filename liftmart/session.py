@@ -36,6 +36,8 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # streams keep every session id they have seen, which outgrows executor memory
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -86,8 +88,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def location_tag(root: str) -> str:
-    """A short stable name for a table location, for folders derived from it."""
+def location_tag(spark: SparkSession, root: str) -> str:
+    """A short name for a table location and the files in it, for folders derived from them.
+
+    It changes with any file's name, size or time of change, so that nothing
+    derived from older tables is taken for current.
+    """
     import hashlib
 
-    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    files = []
+    while listed.hasNext():
+        file = listed.next()
+        files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join([root.rstrip("/"), *sorted(files)]).encode("utf-8")).hexdigest()[:12]
