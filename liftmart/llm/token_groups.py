@@ -255,6 +255,12 @@ def linked_in_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
     return met.join(sets, "node").groupBy(F.pmod("meeting", F.lit(tasks)).alias("task")).applyInArrow(link, "node long, other long")
 
 
+def placed_in(held: DataFrame, groups: DataFrame, connected: DataFrame) -> DataFrame:
+    """``held`` with the ``group`` and the component's ``root`` of each node; a node without one is its own."""
+    placed = held.join(at_hand(groups), "node", "left").join(at_hand(connected), "node", "left")
+    return placed.select("token", "node", "n_shingles", F.coalesce("group", "node").alias("group"), F.coalesce("root", "node").alias("root"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -268,24 +274,33 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = stored(profiles(docs), "profiles")
     sharing = described.where("probes is not null")
     sets = sharing.select("node", "tokens")
-    held = sharing.select("node", "n_shingles", (F.size("probes") / F.col("n_shingles")).alias("share"), F.explode("probes").alias("token"))
+    held = sharing.select("node", "n_shingles", F.explode("probes").alias("token"))
 
     # the more of its tokens a document shares, the nearer it is to the middle of its group
-    ranked = held.select("token", "node", "n_shingles", F.struct("share", "node", "n_shingles").alias("standing"))
-    leads = ranked.groupBy("token").agg(F.max("standing").alias("lead"))
-    choices = ranked.join(leads, "token").where("lead > standing").groupBy("node", "n_shingles", "lead").count()
-    choices = choices.where(similar("n_shingles", "lead.n_shingles")).where(f"count > floor(least(n_shingles, lead.n_shingles) / {SPARE})")
-    groups = stored(choices.groupBy("node").agg(F.max(F.struct("count", "lead"))["lead"]["node"].alias("group")), "groups")
+    share = (1000 * F.size("probes") / F.col("n_shingles")).cast("int")
+    ranked = sharing.select("node", "n_shingles", share.alias("share"), F.explode("probes").alias("token"))
+    standing = F.struct("share", "node", "n_shingles")
+    leads = ranked.groupBy("token").agg(F.max(standing).alias("lead"))
+    choices = ranked.join(leads, "token").where(F.col("lead") > standing).where(similar("n_shingles", "lead.n_shingles"))
+    needed = F.floor(F.least("n_shingles", "lead.n_shingles") / SPARE)
+    choices = choices.select("node", F.col("lead.node").alias("group"), needed.alias("needed"))
+    choices = choices.groupBy("node", "group").agg(F.count("*").alias("count"), F.min("needed").alias("needed")).where("count > needed")
+    groups = stored(choices.groupBy("node").agg(F.max_by("group", F.struct("count", "group")).alias("group")), "groups")
     heads = groups.select(F.col("group").alias("node"), "group").distinct()
     links = stored(linked_in_groups(groups.union(heads), sets), "links")
-    connected = components(links)
 
-    # the token-group matrix: a document without a group is its own
-    member = held.join(at_hand(groups), "node", "left").join(at_hand(connected), "node", "left").select("token", "node", "n_shingles", F.coalesce("group", "node").alias("group"), F.coalesce("root", "node").alias("root"))
-    matrix = member.groupBy("token", "group").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("root").alias("low"), F.max("root").alias("high"))
-    several = matrix.groupBy("token").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.min("low").alias("a"), F.max("high").alias("b")).where("first < last and a < b").select("token")
-    asking = stored(member.join(several, "token"), "asking")
-    met = asking.join(matrix.withColumnRenamed("group", "other_group"), "token").where("group < other_group and (root <> low or root <> high)")
+    # only tokens that several groups and components have can lead to more links
+    connected = components(links)
+    placed = placed_in(held, groups, connected)
+    several = placed.groupBy("token").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.min("root").alias("low"), F.max("root").alias("high"))
+    several = several.where("first < last and low < high").select("token")
+    asking = placed_in(held.join(several, "token"), groups, connected)
+    members = asking.select("node", "group").distinct().groupBy("group").agg(F.count("*").alias("members"))
+    asking = stored(asking.join(members, "group"), "asking")
+
+    # the token-group matrix: a document without a group is its own; members of smaller groups ask larger ones
+    matrix = asking.groupBy("token", F.col("group").alias("other_group"), F.col("members").alias("other_members")).agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("root").alias("low"), F.max("root").alias("high"))
+    met = asking.join(matrix, "token").where("(members, group) < (other_members, other_group) and (root <> low or root <> high)")
     bound = met.where(f"100 * n_shingles >= {LIKENESS} * least and 100 * most >= {LIKENESS} * n_shingles")
     bound = bound.groupBy("node", "n_shingles", "root", "other_group", "least").count().where(f"count > floor(least(n_shingles, least) / {SPARE})")
     opened = asking.select("token", "node").join(bound.drop("count", "least"), "node")
