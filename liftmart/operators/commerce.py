@@ -374,7 +374,7 @@ def retention_flags(purchases: DataFrame, window_days: int = 180, bucket_seconds
     )
 
 
-def _revenue_per_customer(purchases: DataFrame, payments: DataFrame) -> DataFrame:
+def revenue_per_customer(purchases: DataFrame, payments: DataFrame) -> DataFrame:
     """Per purchasing customer: summed payment_value over all their orders (NULL as 0)."""
     return (
         purchases.select("order_id", "customer_id")
@@ -397,7 +397,7 @@ def monthly_cohort_retention(purchases: DataFrame, payments: DataFrame, window_d
     )
     return (
         cohorts.join(retention_flags(purchases, window_days).select("customer_id", "retained_180d"), "customer_id", "left")
-        .join(_revenue_per_customer(purchases, payments), "customer_id", "left")
+        .join(revenue_per_customer(purchases, payments), "customer_id", "left")
         .groupBy("cohort_month")
         .agg(
             F.count(F.lit(1)).alias("customers"),

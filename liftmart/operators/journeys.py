@@ -156,6 +156,28 @@ GROUP BY customer_id
 """
 
 
+def touch_rollup_warehouse(touchpoints: DataFrame) -> DataFrame:
+    """The warehouse touch summary: touches without a channel count, and a cost that is never known stays NULL."""
+    touches = distinct_touches(touchpoints, SUMMARY_TOUCH_COLUMNS)
+    return touches.groupBy("customer_id").agg(
+        F.min("touch_timestamp").alias("first_touch"),
+        F.max("touch_timestamp").alias("last_touch"),
+        F.count("*").alias("num_touches"),
+        F.sum("click_flag").cast("bigint").alias("num_clicks"),
+        F.sum("cost").cast("double").alias("total_marketing_cost"),
+        F.count_distinct("channel").alias("unique_channels"),
+    )
+
+
+TOUCH_ROLLUP_WAREHOUSE_SQL = """
+SELECT customer_id, min(touch_timestamp) AS first_touch, max(touch_timestamp) AS last_touch,
+       count(*) AS num_touches, CAST(sum(click_flag) AS BIGINT) AS num_clicks,
+       sum(cost) AS total_marketing_cost, count(DISTINCT channel) AS unique_channels
+FROM (SELECT DISTINCT * FROM touchpoints)
+GROUP BY customer_id
+"""
+
+
 def _pivot(touchpoints: DataFrame, measure: str, flag: str, channels: Sequence[str] | None) -> DataFrame:
     channels = list(channels) if channels is not None else observed_channels(touchpoints)
     touches = distinct_touches(touchpoints, SUMMARY_TOUCH_COLUMNS).where(F.col("channel").isNotNull())

@@ -38,7 +38,7 @@ from liftmart.operators.journeys import (
     distinct_touches,
     observed_channels,
     session_rollup,
-    touch_rollup,
+    touch_rollup_warehouse,
     touch_summary_aggregates,
 )
 
@@ -172,7 +172,7 @@ def core_mart(
     orders = customer_order_rollup_by_review(order_fact_by_review(purchases, basket_lines, payments, reviews))
     return (
         customers.join(orders, "customer_id", "left")
-        .join(touch_rollup(touchpoints), "customer_id", "left")
+        .join(touch_rollup_warehouse(touchpoints), "customer_id", "left")
         .join(session_rollup(web_sessions), "customer_id", "left")
         .select(
             *CUSTOMER_COLUMNS,

@@ -130,6 +130,11 @@ def touch_rollup(spark: SparkSession, root: str) -> DataFrame:
     return journeys.touch_rollup(read_tables(spark, root, ["touchpoints"])["touchpoints"])
 
 
+def touch_rollup_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Per-customer touch summary as the warehouse keeps it."""
+    return journeys.touch_rollup_warehouse(read_tables(spark, root, ["touchpoints"])["touchpoints"])
+
+
 def pivot_impressions(spark: SparkSession, root: str) -> DataFrame:
     """Impressions per customer and observed channel."""
     return journeys.pivot_impressions(read_tables(spark, root, ["touchpoints"])["touchpoints"])

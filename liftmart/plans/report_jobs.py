@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftmart.operators import cleaning, commerce, marketing, sketches
+from liftmart.operators import attribution, cleaning, commerce, marketing, sketches
 from liftmart.operators.audience import conversion_labels
 from liftmart.operators.modeling import stratified_split as split_rows
 from liftmart.session import run_dir
@@ -111,6 +111,36 @@ def person_purchase_profile(spark: SparkSession, root: str) -> DataFrame:
     return commerce.person_purchase_profile(t["shoppers"], t["purchases"], t["payments"])
 
 
+def customer_touch_channels(spark: SparkSession, root: str) -> DataFrame:
+    """First-touch and last-touch channel of every account."""
+    t = read_tables(spark, root, ["shoppers", "touchpoints"])
+    return attribution.customer_touch_channels(t["shoppers"], t["touchpoints"])
+
+
+def attribution_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel: conversions and revenue credited by first and by last touch."""
+    t = read_tables(spark, root, ["touchpoints", "purchases", "payments"])
+    return attribution.attribution_summary(t["touchpoints"], t["purchases"], t["payments"])
+
+
+def campaign_roi(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns ranked by return: spend against revenue of converted customers touched by them first."""
+    t = read_tables(spark, root, ["campaigns", "touchpoints", "purchases", "payments"])
+    return attribution.campaign_roi(t["campaigns"], t["touchpoints"], t["purchases"], t["payments"])
+
+
+def lead_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per lead origin and landing page: leads, closed deals, days to close, declared revenue."""
+    t = read_tables(spark, root, ["leads", "deals"])
+    return attribution.lead_funnel(t["leads"], t["deals"])
+
+
+def person_conversion_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The 30-day conversion label per person, over all their accounts."""
+    t = read_tables(spark, root, ["shoppers", "purchases", "touchpoints"])
+    return attribution.person_conversion_labels(t["shoppers"], t["purchases"], t["touchpoints"])
+
+
 def approx_channel_reach(spark: SparkSession, root: str) -> DataFrame:
     """Per touch day and channel: exact touches and sketched distinct customers."""
     return sketches.approx_channel_reach(read_table(spark, root, "touchpoints"))

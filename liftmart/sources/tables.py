@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,7 +168,10 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table by logical name; raises ``FileNotFoundError`` when absent."""
+    """Read one raw table by logical name; raises ``FileNotFoundError`` when it is absent or cannot be read.
+
+    Only reviews have line breaks inside CSV fields; files of other tables are split among tasks.
+    """
     last_error: Exception | None = None
     for path, fmt in _candidates(root, name):
         try:
@@ -175,7 +179,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
                 df = (
                     spark.read.option("header", True)
                     .option("escape", '"')
-                    .option("multiLine", True)
+                    .option("multiLine", name == "reviews")
                     .csv(path)
                 )
             else:
@@ -183,6 +187,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
             return _conform(df, name)
         except AnalysisException as error:
             last_error = error
+        except (PySparkException, Py4JJavaError) as error:
+            raise FileNotFoundError(f"table {name!r} cannot be read from {path}") from error
     raise FileNotFoundError(f"table {name!r} not found under {root}") from last_error
 
 
@@ -201,11 +207,11 @@ def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[st
 
 
 class MissingTablesError(FileNotFoundError):
-    """Raised once, naming every required table that is absent."""
+    """Raised once, naming every required table that is absent or cannot be read."""
 
     def __init__(self, root: str, missing: list[str]):
         self.missing = list(missing)
-        super().__init__(f"missing raw tables under {root}: {', '.join(self.missing)}")
+        super().__init__(f"missing or unreadable raw tables under {root}: {', '.join(self.missing)}")
 
 
 def source_inventory(

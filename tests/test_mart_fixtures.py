@@ -30,32 +30,41 @@ ASSIGN = "customer_id string, variant string, eligibility_flag int, exposed_flag
 
 def test_single_customer_mart(spark):
     df = mart.feature_mart(
-        spark.createDataFrame([("c1", "u1", "sao paulo", "SP")], CUSTOMERS),
+        spark.createDataFrame([("k7", "p7", "recife", "PE")], CUSTOMERS),
         spark.createDataFrame(
-            [("o1", "c1", T(2018, 1, 10), "delivered"), ("o2", "c1", T(2018, 2, 5), "delivered")], ORDERS
+            [("m1", "k7", T(2019, 3, 4, 9), "shipped"), ("m2", "k7", T(2019, 5, 1, 21), "delivered")], ORDERS
         ),
-        spark.createDataFrame([("o1", 1, 100.0, 10.0), ("o2", 1, 80.0, 8.0)], ITEMS),
-        spark.createDataFrame([("o1", 110.0, 1), ("o2", 88.0, 2)], PAYMENTS),
-        spark.createDataFrame([("o1", 5), ("o2", 4)], REVIEWS),
+        spark.createDataFrame([("m1", 1, 30.0, 4.0), ("m1", 2, 20.0, 6.0), ("m2", 1, 75.0, 12.0)], ITEMS),
+        spark.createDataFrame([("m1", 60.0, 1), ("m2", 50.0, 1), ("m2", 37.0, 3)], PAYMENTS),
+        spark.createDataFrame([("m1", 3), ("m2", 5)], REVIEWS),
         spark.createDataFrame(
-            [("c1", "s1", T(2018, 1, 1), "Email", "cmp1", "CRM", 1, 1, 1.0, "mobile", "SP")], TOUCHES
+            [
+                ("k7", "v1", T(2019, 2, 20, 12), "Display", "k", "t", 1, 0, 0.5, "desktop", "PE"),
+                ("k7", "v2", T(2019, 3, 1, 8), "Email", "k", "t", 1, 1, 0.25, "mobile", "PE"),
+            ],
+            TOUCHES,
         ),
-        spark.createDataFrame([("s1", "c1", T(2018, 1, 1), "Email", 4, 120, 1, 1, 1)], SESSIONS),
-        spark.createDataFrame([("c1", "treatment", 1, 1)], ASSIGN),
+        spark.createDataFrame(
+            [
+                ("v1", "k7", T(2019, 2, 20, 12), "Display", 2, 60, 1, 0, 0),
+                ("v2", "k7", T(2019, 3, 1, 8), "Email", 6, 180, 1, 1, 1),
+            ],
+            SESSIONS,
+        ),
+        spark.createDataFrame([("k7", "control", 1, 0)], ASSIGN),
     )
-    assert len(df.columns) == 40
-    rows = df.collect()
-    assert len(rows) == 1
-    r = rows[0].asDict()
-    assert r["order_count"] == 2 and r["retained_180d"] == 1
-    assert r["impressions_email"] == 1 and r["clicks_email"] == 1
-    assert r["total_revenue"] == 198 and r["avg_order_value"] == 99 and r["avg_review_score"] == 4.5
-    assert r["avg_items_per_order"] == 1 and r["avg_freight_value"] == 9
-    assert r["days_since_last_purchase"] == 0 and r["days_since_last_touch"] == 35
-    assert r["days_from_first_touch_to_purchase"] == 9 and r["min_days_to_next"] == 26
-    for rate in ("touch_to_click_rate", "cart_rate", "checkout_rate", "purchase_session_rate"):
-        assert r[rate] == 1.0
-    assert r["converted_30d"] == 1 and r["is_treatment"] == 1
+    assert len(df.columns) == 42
+    [row] = df.collect()
+    expected = {
+        "order_count": 2, "total_revenue": 147, "avg_order_value": 73.5, "avg_review_score": 4,
+        "avg_items_per_order": 1.5, "avg_freight_value": 11, "num_touches": 2, "total_marketing_cost": 0.75,
+        "impressions_display": 1, "clicks_display": 0, "clicks_email": 1, "avg_pages_viewed": 4,
+        # 61 days 13 hours, 11 days 21 hours and 58 days 12 hours
+        "days_since_last_touch": 61, "days_from_first_touch_to_purchase": 11, "min_days_to_next": 58,
+        "touch_to_click_rate": 0.5, "cart_rate": 1, "checkout_rate": 0.5, "purchase_session_rate": 0.5,
+        "converted_30d": 1, "retained_180d": 1, "is_treatment": 0, "exposed_flag": 0,
+    }
+    assert {name: row[name] for name in expected} == expected
 
 
 def _edge_inputs(spark):
@@ -132,6 +141,7 @@ def test_core_mart_counts_revenue_per_review(spark):
     }
     assert rows["a"]["total_revenue"] == 200
     assert rows["a"]["avg_review_score"] == 3.0
+    assert rows["c"]["num_touches"] == 2 and rows["d"]["num_touches"] is None
     assert len(mart.core_mart(customers, orders, items, payments, reviews, touches, sessions).columns) == 22
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from liftmart.operators import cleaning, commerce, journeys, marketing, mart
+from liftmart.operators import attribution, cleaning, commerce, journeys, marketing, mart
 from liftmart.plans import mart_jobs, report_jobs
 from tests.compare import assert_matches_sql
 
@@ -23,6 +23,12 @@ CASES = [
     (report_jobs.channel_conversion_rates, marketing.CHANNEL_CONVERSION_RATES_SQL, False),
     (report_jobs.monthly_cohort_retention, commerce.MONTHLY_COHORT_RETENTION_SQL, False),
     (report_jobs.person_purchase_profile, commerce.PERSON_PURCHASE_PROFILE_SQL, False),
+    (mart_jobs.touch_rollup_warehouse, journeys.TOUCH_ROLLUP_WAREHOUSE_SQL, False),
+    (report_jobs.customer_touch_channels, attribution.CUSTOMER_TOUCH_CHANNELS_SQL, False),
+    (report_jobs.attribution_summary, attribution.ATTRIBUTION_SUMMARY_SQL, False),
+    (report_jobs.campaign_roi, attribution.CAMPAIGN_ROI_SQL, False),
+    (report_jobs.lead_funnel, attribution.LEAD_FUNNEL_SQL, False),
+    (report_jobs.person_conversion_labels, attribution.PERSON_CONVERSION_LABELS_SQL, False),
     (mart_jobs.order_item_rollup, commerce.ORDER_ITEM_ROLLUP_SQL, False),
     (mart_jobs.order_payment_rollup, commerce.ORDER_PAYMENT_ROLLUP_SQL, False),
     (mart_jobs.order_review_rollup, commerce.ORDER_REVIEW_ROLLUP_SQL, False),

@@ -96,6 +96,15 @@ def test_missing_tables_named_together(spark, tmp_path):
     assert [tuple(r) for r in rows] == [("shoppers", True, 1)]
 
 
+def test_damaged_and_absent_tables_are_named_together(spark, tmp_path):
+    # made up for the test: a file that is not Parquet
+    (tmp_path / "purchases.parquet").write_text("damaged on purpose")
+    (tmp_path / "leads.csv").write_text("mql_id,origin\nl1,paid\n")
+    with pytest.raises(MissingTablesError) as error:
+        check_raw_sources(spark, str(tmp_path), ["purchases", "leads", "deals"])
+    assert error.value.missing == ["purchases", "deals"]
+
+
 def _exact_rank_ok(values, answer, q, tolerance=0.01):
     ordered = np.sort(np.asarray(values))
     n = len(ordered)
