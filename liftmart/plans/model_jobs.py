@@ -15,10 +15,13 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftmart.operators import effects, experiments, mart, modeling
+from liftmart.operators import effects, experiments, mart, modeling, monitoring, uplift
+from liftmart.operators.audience import first_last_touch
+from liftmart.operators.commerce import as_of_date
 from liftmart.plans.mart_jobs import build_feature_mart
 from liftmart.session import ensure_checkpoint_dir, location_tag, path_exists, run_dir, shared_dir
 from liftmart.sources.sinks import write_report
+from liftmart.sources.tables import read_tables
 
 CONVERSION_LABEL = "converted_30d"
 RETENTION_LABEL = "retained_180d"
@@ -153,6 +156,33 @@ def causal_effect_report(spark: SparkSession, root: str, report_path: str | None
     return report
 
 
+def covariate_balance(spark: SparkSession, root: str) -> DataFrame:
+    """How far the arms differ in each covariate, before and after propensity weighting."""
+    ensure_checkpoint_dir(spark)
+    mart_df = ensure_mart(spark, root)
+    return monitoring.covariate_balance(mart_df, covariates_of(mart_df))
+
+
+def monitor_feature_drift(spark: SparkSession, root: str, days: int = monitoring.CURRENT_DAYS) -> DataFrame:
+    """How far each model feature has moved among customers first touched in the last ``days`` before the latest purchase."""
+    t = read_tables(spark, root, ["touchpoints", "purchases"])
+    mart_df = ensure_mart(spark, root)
+    since = as_of_date(t["purchases"]).scalar() - F.make_dt_interval(F.lit(days))
+    first = first_last_touch(t["touchpoints"]).select("customer_id", F.coalesce(F.col("first_touch") >= since, F.lit(False)).alias("is_current"))
+    return monitoring.feature_drift(mart_df.join(first, "customer_id"), features_of(mart_df))
+
+
+def train_uplift_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit and save one conversion model per arm with its metrics, and score every customer by both."""
+    ensure_checkpoint_dir(spark)
+    mart_df = ensure_mart(spark, root)
+    out = out or run_dir(spark, "uplift")
+    fitted = uplift.fit_arms(mart_df)
+    for arm, (model, metrics) in fitted.items():
+        model.save(spark, f"{out}/{arm}", metrics)
+    return uplift.score_uplift(mart_df, {arm: model for arm, (model, _) in fitted.items()})
+
+
 def mart_population(mart_df: DataFrame) -> DataFrame:
     """The A/B population as read from the saved mart (revenue is the mart's total_revenue)."""
     return mart_df.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftmart.operators import attribution, cleaning, commerce, marketing, sketches
+from liftmart.operators import attribution, budget, cleaning, commerce, marketing, sketches
 from liftmart.operators.audience import conversion_labels
 from liftmart.operators.modeling import stratified_split as split_rows
 from liftmart.session import run_dir
@@ -129,6 +129,12 @@ def campaign_roi(spark: SparkSession, root: str) -> DataFrame:
     return attribution.campaign_roi(t["campaigns"], t["touchpoints"], t["purchases"], t["payments"])
 
 
+def optimize_channel_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Present and recommended daily spend per channel, with the conversions expected from both."""
+    t = read_tables(spark, root, ["touchpoints", "purchases"])
+    return budget.optimize_channel_budget(t["touchpoints"], t["purchases"])
+
+
 def lead_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per lead origin and landing page: leads, closed deals, days to close, declared revenue."""
     t = read_tables(spark, root, ["leads", "deals"])

@@ -150,7 +150,7 @@ def _candidates(root: str, name: str) -> list[tuple[str, str]]:
     ]
 
 
-def _conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str) -> DataFrame:
     """Cast known columns to their declared types; keep the rest as they are."""
     types = COLUMN_TYPES.get(name, {})
     columns = []
@@ -184,7 +184,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
                 )
             else:
                 df = spark.read.parquet(path)
-            return _conform(df, name)
+            return conform(df, name)
         except AnalysisException as error:
             last_error = error
         except (PySparkException, Py4JJavaError) as error:
