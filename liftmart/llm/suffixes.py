@@ -51,9 +51,10 @@ class Runs:
     """The suffixes of a slice of texts that have ``length`` bytes, in runs filed under one place."""
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, length: int):
-        self.length, self.total, self.hashes = length, len(data), RangeHash(data)
+        self.length, self.total, self.data = length, len(data), data
+        hashes = RangeHash(data)  # 16 times the size of the data, so it is made anew when suffixes are asked for
         digit = length // 4
-        filed = least_in_reach(self.hashes.windows(digit), length - digit + 1)
+        filed = least_in_reach(hashes.windows(digit), length - digit + 1)
         sizes = np.maximum(np.diff(bounds) - length + 1, 0)
         whole = np.zeros(len(filed), bool)
         inside = np.repeat(bounds[:-1] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
@@ -64,15 +65,15 @@ class Runs:
         real = filed[edges] >= 0
         self.starts, self.ends = edges[real], ends[real]
         at = filed[self.starts]
-        self.first = self.hashes(at, at + digit)
+        self.first = hashes(at, at + digit)
         # where the digit stands in the stretch counts too
-        self.second = self.hashes(self.starts, self.ends - 1 + length)
+        self.second = hashes(self.starts, self.ends - 1 + length)
 
     def suffixes(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and full-length hashes of the suffixes in the chosen runs."""
         sizes = (self.ends - self.starts)[chosen]
         at = np.repeat(self.starts[chosen] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
-        return at, self.hashes(at, at + self.length)
+        return at, RangeHash(self.data)(at, at + self.length)
 
 
 def distinct(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
