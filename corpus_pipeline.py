@@ -35,14 +35,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the strings that recur in the corpus; those left without any word go."""
-    kept = suffixes.remove_repeated_strings(docs, REPEATED_BYTES, cut_characters=False, carried=docs.columns)
-    text = F.col("kept").cast("string")
-    changed = {"text": text, "n_chars": F.char_length(text)}
-    rows = kept.where((F.col("n_removed") == 0) | text.rlike(r"[^\x20\x09-\x0D]"))
-    return rows.select(*(
-        F.when(F.col("n_removed") > 0, changed[c]).otherwise(F.col(f"rest.{c}")).alias(c) if c in changed else F.col(f"rest.{c}")
-        for c in docs.columns
-    ))
+    # texts come back as what is kept of them, so only whether there is one is carried
+    carried = [F.substring(c, 1, 0).alias(c) if c == "text" else F.col(c) for c in docs.columns]
+    kept = suffixes.remove_repeated_strings(docs, REPEATED_BYTES, cut_characters=False, carried=carried)
+    whole, text = F.col("n_removed") == 0, F.col("kept").cast("string")
+    changed = {
+        "text": F.when(F.col("rest.text").isNotNull(), text),
+        "n_chars": F.when(whole, F.col("rest.n_chars")).otherwise(F.char_length(text)),
+    }
+    rows = kept.where(whole | text.rlike(r"[^\x20\x09-\x0D]"))
+    return rows.select(*(changed.get(c, F.col(f"rest.{c}")).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 QUESTIONS = "block int, digit int, keys binary, owners binary"
@@ -27,7 +27,7 @@ def digits(spark: SparkSession) -> int:
     return (int(spark.conf.get("spark.sql.shuffle.partitions")) + 1) // 2
 
 
-def text_blocks(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
+def text_blocks(docs: DataFrame, carried: list[str | Column] | None = None) -> DataFrame:
     """``block``, ``doc_id``, ``text`` and ``rest`` (the ``carried`` columns) of all documents.
 
     A block holds about half of a shuffle partition's texts.

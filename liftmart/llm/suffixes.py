@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from liftmart.llm import blocks
 from liftmart.llm.passages import repeated
@@ -120,7 +120,7 @@ def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
     return np.bincount(character, ~gone)[character] == 0 if len(data) else gone
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, cut_characters: bool = True, carried: list[str] | None = None) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, cut_characters: bool = True, carried: list[str | Column] | None = None) -> DataFrame:
     """Each document without the bytes of ``length``-byte strings that start more than once in all texts.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
@@ -196,7 +196,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, cut_character
                 strings(data[~gone], bounds - removed, pa.binary()),
             ], schema=KEPT_TYPE))
         kept = pa.concat_tables(out)
-        return kept.append_column("rest", table["rest"]) if carried else kept
+        return kept.append_column("rest", table["rest"]) if "rest" in table.column_names else kept
 
     by_block = texts.groupBy("block")
     sorted_runs = sort_runs(by_block.applyInArrow(ask_runs, blocks.QUESTIONS))
