@@ -302,7 +302,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     matrix = asking.groupBy("token", F.col("group").alias("other_group"), F.col("members").alias("other_members")).agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("root").alias("low"), F.max("root").alias("high"))
     met = asking.join(matrix, "token").where("(members, group) < (other_members, other_group) and (root <> low or root <> high)")
     bound = met.where(f"100 * n_shingles >= {LIKENESS} * least and 100 * most >= {LIKENESS} * n_shingles")
-    bound = bound.groupBy("node", "n_shingles", "root", "other_group", "least").count().where(f"count > floor(least(n_shingles, least) / {SPARE})")
+    # the smallest holder of any of the tokens in common sets how many there have to be
+    bound = bound.groupBy("node", "n_shingles", "root", "other_group").agg(F.count("*").alias("count"), F.min("least").alias("least")).where(f"count > floor(least(n_shingles, least) / {SPARE})")
     opened = asking.select("token", "node").join(bound.drop("count", "least"), "node")
     inside = asking.select("token", F.col("group").alias("other_group"), F.col("node").alias("other"), F.col("n_shingles").alias("size"), F.col("root").alias("other_root"))
     pairs = opened.join(inside, ["token", "other_group"]).where("root <> other_root").where(similar("n_shingles", "size"))

@@ -12,6 +12,18 @@ def sentence(seed: int, count: int) -> str:
     return " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 7))) for _ in range(count))
 
 
+def edited_copies(seed: int, count: int) -> list[str]:
+    """Stretches of one text of 60 words, 24 to 40 words long, some with a changed word."""
+    draw, copies = random.Random(seed), []
+    for copy in range(count):
+        first = draw.randint(0, 20)
+        words = [f"w{seed}x{k}" for k in range(60)][first : first + draw.randint(24, 40)]
+        if draw.randint(0, 1):
+            words[draw.randrange(len(words))] = f"c{seed}x{copy}"
+        copies.append(" ".join(words))
+    return copies
+
+
 def texts() -> dict[int, str | None]:
     passage, long = sentence(1, 80), sentence(2, 300)
     words = long.split()

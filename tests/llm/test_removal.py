@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from liftmart.llm import fingerprints, passages, suffixes, token_groups
-from tests.llm.rows import documents, nothing, texts, with_repeats
+from tests.llm.rows import documents, edited_copies, nothing, texts, with_repeats
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -45,24 +45,36 @@ def test_passages_of_earlier_documents_are_removed(spark):
         assert (row.n_words, row.n_removed) == (len(own), sum(gone))
 
 
-def shingle_sets():
+def shingle_sets(rows=None):
     sets = {}
-    for k, text in texts().items():
+    for k, text in (rows or texts()).items():
         words = [word.lower() for word in WORD.findall((text or "").encode())]
         sets[k] = {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
     return sets
 
 
-def test_components_are_those_of_all_links(spark):
-    sets = shingle_sets()
+def linked_components(sets):
+    """The number of shingles and the least id that links lead to, from comparing all pairs."""
     least = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    least[a] = min(least[a], least[b])
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    before = None
+    while before != least:
+        before = dict(least)
+        for a, b in links:
+            least[a] = min(least[a], least[b])
+    return {k: (len(sets[k]), least[k]) for k in sets}
+
+
+def test_components_are_those_of_all_links(spark):
     found = {row.doc_id: (row.n_shingles, row.component_id) for row in token_groups.near_duplicates(documents(spark)).collect()}
-    assert found == {k: (len(sets[k]), least[k]) for k in sets}
+    assert found == linked_components(shingle_sets())
+
+
+def test_components_of_copies_of_many_sizes(spark):
+    rows = dict(enumerate(text for seed in range(10, 30) for text in edited_copies(seed, 12)))
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in token_groups.near_duplicates(docs).collect()}
+    assert found == linked_components(shingle_sets(rows))
 
 
 def test_near_copies_are_verified(spark):
