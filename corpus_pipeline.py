@@ -27,10 +27,19 @@ def recognise_language(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of each component of near duplicates the document with the smallest id, and documents without an id."""
-    found = token_groups.near_duplicates(docs)
-    copies = found.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each component of near duplicates one row: that with the smallest id, or one without an id if none has any.
+
+    Rows are told apart by a number of their own, as ids can be repeated or
+    missing. It is written down with them, so that it stays the same.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    numbered = token_groups.stored(numbered, "numbered")
+    found = token_groups.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = numbered.select("row", "doc.doc_id")
+    members = found.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
