@@ -1,6 +1,7 @@
 """Which keys of one block of documents occur in other blocks too.
 
-Documents are dealt into blocks by a hash of their id. A block asks about its
+Documents are dealt into blocks by a hash of their id and text, so those without
+an id spread like the others. A block asks about its
 keys (hashes of text pieces) once each, however often it holds them, so a key
 that a third of all documents hold costs one entry a block. Keys meet by their
 leading digit; the answer to a block names those that another block holds.
@@ -33,7 +34,7 @@ def text_blocks(docs: DataFrame, carried: list[str | Column] | None = None) -> D
     A block holds about half of a shuffle partition's texts.
     """
     count = 4 * digits(docs.sparkSession)
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("block")
     rest = [F.struct(*carried).alias("rest")] if carried else []
     return docs.select(block, F.col("doc_id").cast("long"), F.col("text").cast("string"), *rest)
 

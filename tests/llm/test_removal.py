@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from liftmart.llm import fingerprints, passages, suffixes, token_groups
+from liftmart.llm import blocks, fingerprints, passages, suffixes, token_groups
 from tests.llm.rows import documents, edited_copies, nothing, texts, with_repeats
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -77,6 +77,12 @@ def test_components_of_copies_of_many_sizes(spark):
     assert found == linked_components(shingle_sets(rows))
 
 
+def test_documents_without_an_id_spread_over_blocks(spark):
+    docs = spark.range(1000).selectExpr("cast(null as long) doc_id", "concat('text ', id) text")
+    sizes = [row["count"] for row in blocks.text_blocks(docs).groupBy("block").count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+
+
 def test_near_copies_are_verified(spark):
     sets = shingle_sets()
     pairs = {(row.doc_id, row.copy_of): row.jaccard for row in fingerprints.near_copies(documents(spark)).collect()}
