@@ -15,6 +15,9 @@ package.
 * ``neighbours``   nearest vectors through projections and a kd-tree
 * ``tokens``       byte-level BPE encoding and decoding
 * ``mixing``       mixing sources to target weights
+* ``token_counts`` token counts by merging on a heap
+* ``conversations`` cheapest repair of conversations whose turns are out of order
+* ``clusters``     clusters of vectors around moving centroids
 * ``queries``      the jobs over a folder of tables
 """
 

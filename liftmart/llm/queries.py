@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftmart.llm import fingerprints, fluency, language, mixing, neighbours, passages, suffixes, token_groups, tokens, toxicity
+from liftmart.llm import clusters, fingerprints, fluency, language, mixing, neighbours, passages, suffixes, token_counts, token_groups, tokens, toxicity
 
 #: The rank file that token queries use, in the folder of tokenizer files.
 RANKS = "byte_bpe_50k.tiktoken"
+#: The piece model that token counts use, in the same folder, and the most tokens that a training example holds.
+PIECES = "piece_bpe_32k.model"
+LIMIT = 4096
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -83,3 +87,21 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     mixed = mixing.mix(table(spark, tables, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def token_counts_by_document(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's length in bytes and in tokens, and whether it is too long for one training example."""
+    model = token_counts.read_model(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], PIECES))
+    counted = token_counts.count_tokens(table(spark, tables, "documents"), model)
+    return counted.select("*", (F.col("n_tokens") > LIMIT).alias("over_limit"))
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's cluster and squared distance from its centroid, beside the sums of these distances and the centroid's digest."""
+    found = clusters.cluster_vectors(table(spark, tables, "embeddings"))
+    sums = {row.cluster: row.total for row in found.members.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids.tolist()]
+    rows = [(k, sums.get(k, 0), sum(sums.values()), digest) for k, digest in enumerate(digests)]
+    by_cluster = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    # one row for each cluster
+    return found.members.join(F.broadcast(by_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
