@@ -3,16 +3,16 @@
 Touches are the largest table and the most skewed: one guest account can hold
 a large share of them. Every per-customer aggregate here is algebraic (min,
 max, count, sum), so Spark's map-side partial aggregation reduces a hot
-account to one row per input partition before the shuffle. Channel pivots
-are folded into the same aggregate (one conditional sum per channel) instead
-of a separate pivot pass, so touches are scanned and shuffled once.
+account to a row per channel and input partition before the shuffle. Channel
+pivots come from the same aggregate: what a customer did in each channel is a
+map, widened into columns at the very end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftmart.functions.naming import slug_of
@@ -107,40 +107,41 @@ FROM (SELECT DISTINCT channel FROM touchpoints WHERE channel IS NOT NULL)
 """
 
 
-def touch_summary_aggregates(channels: Sequence[str] | None = None) -> list:
-    """The per-customer touch aggregates; with ``channels``, the pivots too.
+def touches_by_channel(touches: DataFrame) -> DataFrame:
+    """The per-customer touch summary with ``by_channel``, a map from each channel to its impressions and clicks.
 
-    When the channel list is known, unique_channels is the number of channels
-    with at least one touch, which avoids a distinct aggregate (and the extra
-    expand and shuffle Spark plans for it).
+    Touches are added up per customer and channel before they meet by customer,
+    so neither the plan nor a task grows with the number of channels.
     """
-    aggs = [
+    per_channel = touches.groupBy("customer_id", "channel").agg(
         F.min("touch_timestamp").alias("first_touch"),
         F.max("touch_timestamp").alias("last_touch"),
         F.count("channel").alias("num_touches"),
-        F.sum("click_flag").cast("bigint").alias("num_clicks"),
-        F.sum(F.coalesce(F.col("cost"), F.lit(0.0))).cast("double").alias("total_marketing_cost"),
-    ]
-    if channels is None:
-        aggs.append(F.count_distinct("channel").alias("unique_channels"))
-        return aggs
-    present = [F.max((F.col("channel") == F.lit(c)).cast("int")) for c in channels]
-    unique = sum((F.coalesce(p, F.lit(0)) for p in present), F.lit(0)) if present else F.lit(0)
-    aggs.append(unique.cast("bigint").alias("unique_channels"))
-    for measure, flag in (("impressions", "impression_flag"), ("clicks", "click_flag")):
-        for c in channels:
-            aggs.append(
-                F.coalesce(F.sum(F.when(F.col("channel") == F.lit(c), F.col(flag))), F.lit(0))
-                .cast("bigint")
-                .alias(f"{measure}_{slug_of(c)}")
-            )
-    return aggs
+        F.sum("impression_flag").alias("impressions"),
+        F.sum("click_flag").alias("clicks"),
+        F.sum(F.coalesce(F.col("cost"), F.lit(0.0))).alias("cost"),
+    )
+    entry = F.struct("channel", F.struct("impressions", "clicks"))
+    return per_channel.groupBy("customer_id").agg(
+        F.min("first_touch").alias("first_touch"),
+        F.max("last_touch").alias("last_touch"),
+        F.sum("num_touches").cast("bigint").alias("num_touches"),
+        F.sum("clicks").cast("bigint").alias("num_clicks"),
+        F.sum("cost").cast("double").alias("total_marketing_cost"),
+        F.count("channel").alias("unique_channels"),
+        F.map_from_entries(F.collect_list(F.when(F.col("channel").isNotNull(), entry))).alias("by_channel"),
+    )
+
+
+def channel_values(measure: str, channels: Sequence[str]) -> list[Column]:
+    """One column for each channel with its ``measure`` (impressions or clicks) from ``by_channel``, 0 where it has none."""
+    values = F.col("by_channel")
+    return [F.coalesce(values[F.lit(c)][measure], F.lit(0)).cast("bigint").alias(f"{measure}_{slug_of(c)}") for c in channels]
 
 
 def touch_rollup(touchpoints: DataFrame) -> DataFrame:
     """Per-customer touch summary: first/last touch, touches with a channel, clicks, cost, channels."""
-    touches = distinct_touches(touchpoints, SUMMARY_TOUCH_COLUMNS)
-    return touches.groupBy("customer_id").agg(*touch_summary_aggregates())
+    return touches_by_channel(distinct_touches(touchpoints, SUMMARY_TOUCH_COLUMNS)).drop("by_channel")
 
 
 TOUCH_ROLLUP_SQL = """
@@ -178,27 +179,20 @@ GROUP BY customer_id
 """
 
 
-def _pivot(touchpoints: DataFrame, measure: str, flag: str, channels: Sequence[str] | None) -> DataFrame:
+def _pivot(touchpoints: DataFrame, measure: str, channels: Sequence[str] | None) -> DataFrame:
     channels = list(channels) if channels is not None else observed_channels(touchpoints)
     touches = distinct_touches(touchpoints, SUMMARY_TOUCH_COLUMNS).where(F.col("channel").isNotNull())
-    return touches.groupBy("customer_id").agg(
-        *[
-            F.coalesce(F.sum(F.when(F.col("channel") == F.lit(c), F.col(flag))), F.lit(0))
-            .cast("bigint")
-            .alias(f"{measure}_{slug_of(c)}")
-            for c in channels
-        ]
-    )
+    return touches_by_channel(touches).select("customer_id", *channel_values(measure, channels))
 
 
 def pivot_impressions(touchpoints: DataFrame, channels: Sequence[str] | None = None) -> DataFrame:
     """Impressions per customer, one column per observed channel; NULL channel ignored."""
-    return _pivot(touchpoints, "impressions", "impression_flag", channels)
+    return _pivot(touchpoints, "impressions", channels)
 
 
 def pivot_clicks(touchpoints: DataFrame, channels: Sequence[str] | None = None) -> DataFrame:
     """Clicks per customer, one column per observed channel; NULL channel ignored."""
-    return _pivot(touchpoints, "clicks", "click_flag", channels)
+    return _pivot(touchpoints, "clicks", channels)
 
 
 def pivot_sql(measure: str, flag: str, channels: Sequence[str]) -> str:

@@ -35,11 +35,12 @@ from liftmart.operators.commerce import (
 from liftmart.operators.dedupe import distinct_rows
 from liftmart.operators.journeys import (
     SUMMARY_TOUCH_COLUMNS,
+    channel_values,
     distinct_touches,
     observed_channels,
     session_rollup,
     touch_rollup_warehouse,
-    touch_summary_aggregates,
+    touches_by_channel,
 )
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_unique_id", "customer_city", "customer_state"]
@@ -83,11 +84,7 @@ def feature_mart(
     channels = list(channels) if channels is not None else observed_channels(touchpoints)
     customers = distinct_rows(shoppers, "shoppers", CUSTOMER_COLUMNS)
     orders = customer_order_rollup(order_fact(purchases, basket_lines, payments, reviews))
-    touches = (
-        distinct_touches(touchpoints, SUMMARY_TOUCH_COLUMNS)
-        .groupBy("customer_id")
-        .agg(*touch_summary_aggregates(channels))
-    )
+    touches = touches_by_channel(distinct_touches(touchpoints, SUMMARY_TOUCH_COLUMNS))
     sessions = session_rollup(web_sessions)
     arms = experiment_rows(assignments, experiment_id)
     gaps = min_repeat_gap(purchases)
@@ -105,6 +102,8 @@ def feature_mart(
     variant = F.coalesce(F.col("variant"), F.lit("control"))
     derived = wide.select(
         "*",
+        *channel_values("impressions", channels),
+        *channel_values("clicks", channels),
         whole_days(F.col("last_purchase"), F.col("as_of")).alias("days_since_last_purchase"),
         whole_days(F.col("last_touch"), F.col("as_of")).alias("days_since_last_touch"),
         lag.alias("days_from_first_touch_to_purchase"),

@@ -16,9 +16,13 @@ key, keyed by a sentinel so that the equi-joins stay plain.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftmart.session import ensure_checkpoint_dir
+
 _NULL_BUCKET = 9_223_372_036_854_775_807
 _EPOCH = "1970-01-01 00:00:00"
 
@@ -99,3 +103,23 @@ def position_in_sequence(
         .withColumn(out, (F.col("_pos_in_bucket") + F.col("_offset")).cast("bigint"))
         .drop("_bucket", "_pos_in_bucket", "_offset")
     )
+
+
+def totals_before(df: DataFrame, order: Sequence[Column], sums: Sequence[str]) -> DataFrame:
+    """``df`` with ``before_<name>`` for each of ``sums``: its total over all rows earlier in ``order``.
+
+    Rows are dealt into ranges of about equal size, whatever their values, and
+    stored, so that the ranges stay the same. Only one row for each range is
+    ordered by a single task. ``order`` has to tell rows apart.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    parts = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.groupBy("_part").agg(*(F.sum(name).alias(name) for name in sums)).select(
+        "_part", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_offset_{name}") for name in sums)
+    )
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # one row for each shuffle partition
+    placed = parts.join(F.broadcast(offsets), "_part")
+    before = [(F.col(f"_offset_{name}") + F.coalesce(F.sum(name).over(inside), F.lit(0))).alias(f"before_{name}") for name in sums]
+    return placed.select(*df.columns, *before)

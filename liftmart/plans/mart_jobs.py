@@ -24,14 +24,13 @@ def build_feature_mart(spark: SparkSession, root: str, out: str | None = None) -
     """The build-features job: check the raw tables, build the mart, write it, return what was written.
 
     Fails once, naming every absent raw table, before any work starts. The
-    mart is written as Parquet to ``out`` (default: a fresh folder under the
-    shared folder) and read back, so later jobs start from the stored table
-    rather than recomputing its lineage.
+    mart becomes the current version of ``out`` (default: a fresh folder under
+    the shared folder) and is read back, so later jobs start from the stored
+    table rather than recomputing its lineage.
     """
     check_raw_sources(spark, root, REQUIRED_TABLES)
     out = out or run_dir(spark, "feature-mart")
-    write_table(feature_mart(spark, root), out)
-    return spark.read.parquet(out)
+    return write_table(feature_mart(spark, root), out)
 
 
 def build_core_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -158,8 +157,7 @@ def export_journeys(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     journeys_df = journeys.export_journeys(read_tables(spark, root, ["touchpoints"])["touchpoints"])
     if out:
-        journeys_df.orderBy("customer_id", "touch_timestamp", "session_id").write.mode("overwrite").parquet(out)
-        return spark.read.parquet(out)
+        return write_table(journeys_df.orderBy("customer_id", "touch_timestamp", "session_id"), out)
     return journeys_df
 
 

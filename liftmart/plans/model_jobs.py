@@ -19,9 +19,10 @@ from liftmart.operators import effects, experiments, mart, modeling, monitoring,
 from liftmart.operators.audience import first_last_touch
 from liftmart.operators.commerce import as_of_date
 from liftmart.plans.mart_jobs import build_feature_mart
-from liftmart.session import ensure_checkpoint_dir, location_tag, path_exists, run_dir, shared_dir
-from liftmart.sources.sinks import write_report
+from liftmart.session import ensure_checkpoint_dir, location_tag, run_dir, shared_dir
+from liftmart.sources.sinks import read_report, read_saved, write_report, write_table
 from liftmart.sources.tables import read_tables
+from liftmart.sources.versions import current_version
 
 CONVERSION_LABEL = "converted_30d"
 RETENTION_LABEL = "retained_180d"
@@ -39,15 +40,16 @@ def model_folder(spark: SparkSession, root: str, label: str) -> str:
 
 def saved_mart(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved mart; fails early with ``FileNotFoundError`` when none was written there."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        raise FileNotFoundError(f"no saved feature mart under {path}; run the build-features job first")
-    return spark.read.parquet(path)
+    try:
+        return read_saved(spark, path)
+    except FileNotFoundError as error:
+        raise FileNotFoundError(f"no saved feature mart under {path}; run the build-features job first") from error
 
 
 def ensure_mart(spark: SparkSession, root: str) -> DataFrame:
     """The saved mart built from the files now in ``root``, building and saving it when there is none."""
     path = mart_folder(spark, root)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if current_version(spark, path) is None:
         build_feature_mart(spark, root, path)
     return saved_mart(spark, path)
 
@@ -97,14 +99,12 @@ def train_model(
 
 
 def train_conversion_model(spark: SparkSession, root: str) -> DataFrame:
-    """Build (or reuse) the mart from ``root`` and train the 30-day conversion model."""
-    ensure_mart(spark, root)
+    """Train the 30-day conversion model on the mart saved from the files now in ``root``; fails when there is none."""
     return train_model(spark, mart_folder(spark, root), CONVERSION_LABEL, model_folder(spark, root, CONVERSION_LABEL))
 
 
 def train_retention_model(spark: SparkSession, root: str) -> DataFrame:
-    """Build (or reuse) the mart from ``root`` and train the 180-day retention model."""
-    ensure_mart(spark, root)
+    """Train the 180-day retention model on the mart saved from the files now in ``root``; fails when there is none."""
     return train_model(spark, mart_folder(spark, root), RETENTION_LABEL, model_folder(spark, root, RETENTION_LABEL))
 
 
@@ -114,27 +114,21 @@ def score_records(
     """Score feature records with the model saved at ``model_path`` (loaded once; fails when absent)."""
     saved = modeling.SavedModel.load(spark, model_path)
     scores = modeling.score(saved.model, records, saved.features, "customer_id", probability_name)
-    if out:
-        scores.write.mode("overwrite").parquet(out)
-        return spark.read.parquet(out)
-    return scores
+    return write_table(scores, out) if out else scores
 
 
 def _score_job(spark: SparkSession, root: str, label: str, probability_name: str) -> DataFrame:
-    records = ensure_mart(spark, root)
-    folder = model_folder(spark, root, label)
-    if not path_exists(spark, f"{folder}/pipeline"):
-        train_model(spark, mart_folder(spark, root), label, folder)
-    return score_records(spark, folder, records, probability_name, run_dir(spark, f"scores-{label}"))
+    records = saved_mart(spark, mart_folder(spark, root))
+    return score_records(spark, model_folder(spark, root, label), records, probability_name, run_dir(spark, f"scores-{label}"))
 
 
 def score_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Score every mart record with the conversion model (trained first when none is saved)."""
+    """Score every record of the saved mart with the saved conversion model; fails when either is absent."""
     return _score_job(spark, root, CONVERSION_LABEL, "conversion_probability")
 
 
 def score_retention(spark: SparkSession, root: str) -> DataFrame:
-    """Score every mart record with the retention model (trained first when none is saved)."""
+    """Score every record of the saved mart with the saved retention model; fails when either is absent."""
     return _score_job(spark, root, RETENTION_LABEL, "retention_probability")
 
 
@@ -218,6 +212,5 @@ def analyze_experiment(
 
 
 def _document(spark: SparkSession, path: str) -> str:
-    lines = [r["value"] for r in spark.read.text(path).collect()]
-    return json.dumps([json.loads(line) for line in lines])
+    return json.dumps(read_report(spark, path))
 

@@ -20,8 +20,7 @@ def check_raw_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def _clean(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:
     out = out or run_dir(spark, f"clean-{table}")
-    write_table(cleaning.parse_date_columns(read_table(spark, root, table), table), out)
-    return spark.read.parquet(out)
+    return write_table(cleaning.parse_date_columns(read_table(spark, root, table), table), out)
 
 
 def clean_purchase_dates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -47,8 +46,7 @@ def clean_deal_dates(spark: SparkSession, root: str, out: str | None = None) ->
 def dedupe_touchpoints(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write one copy of every touch and return the written table."""
     out = out or run_dir(spark, "touchpoints-deduped")
-    write_table(cleaning.dedupe_touchpoints(read_table(spark, root, "touchpoints")), out)
-    return spark.read.parquet(out)
+    return write_table(cleaning.dedupe_touchpoints(read_table(spark, root, "touchpoints")), out)
 
 
 def touch_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

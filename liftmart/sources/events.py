@@ -5,39 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftmart.functions.timeparse import WHITE_SPACE, parse_timestamp_text
-from liftmart.sources.sinks import write_table
-from liftmart.sources.tables import conform
-
-#: The time that each export must state readably.
-EVENT_TIMES = {"touchpoints": "touch_timestamp", "web_sessions": "session_start"}
-
-
-class UnreadableTimeError(ValueError):
-    """An export holds a time that is neither empty nor a real date and time."""
-
-
-def check_times(export: DataFrame, table: str) -> None:
-    """Raise :class:`UnreadableTimeError`, naming table and column, if any time of ``export`` is unreadable."""
-    column = EVENT_TIMES[table]
-    stated = F.btrim(F.col(column), F.lit(WHITE_SPACE)) != ""
-    unreadable = export.where(stated & parse_timestamp_text(column).isNull()).select(column).first()
-    if unreadable:
-        raise UnreadableTimeError(f"{table}.{column} holds an unreadable time: {unreadable[0]!r}")
+from liftmart.sources.sinks import refused_times
+from liftmart.sources.tables import EVENT_TIMES, conform, read_table
+from liftmart.sources.versions import current_version, new_version
 
 
 def load_marketing_events(touches: DataFrame, sessions: DataFrame, out: str) -> DataFrame:
-    """Write both exports as typed tables under ``out`` and return their events, one a row.
+    """Write both exports as typed tables into one new version of ``out`` and return their events, one a row.
 
     Missing and empty times become NULL. Any other time that cannot be read
-    stops the load before either table is written.
+    stops the load with an ``UnreadableTimeError`` that names table and column;
+    then neither table is there, and an earlier load stays current. Each export
+    is read once.
     """
-    exports = {"touchpoints": touches, "web_sessions": sessions}
-    for table, export in exports.items():
-        check_times(export, table)
+    spark = touches.sparkSession
+    with refused_times(), new_version(spark, out) as folder:
+        for table, export in {"touchpoints": touches, "web_sessions": sessions}.items():
+            conform(export, table).write.parquet(f"{folder}/{table}.parquet")
     events = []
-    for (table, export), source in zip(exports.items(), ("touch", "session")):
-        write_table(conform(export, table), f"{out}/{table}.parquet")
-        typed = export.sparkSession.read.parquet(f"{out}/{table}.parquet")
-        events.append(typed.select(F.lit(source).alias("source"), "session_id", "customer_id", F.col(EVENT_TIMES[table]).alias("event_time")))
+    for (table, time), source in zip(EVENT_TIMES.items(), ("touch", "session")):
+        typed = read_table(spark, current_version(spark, out), table)
+        events.append(typed.select(F.lit(source).alias("source"), "session_id", "customer_id", F.col(time).alias("event_time")))
     return events[0].unionByName(events[1])

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from liftmart.functions.timeparse import parse_timestamp_strict, parse_timestamp_text
+
 # Every raw table the build, analyze and train jobs need, in load order.
 REQUIRED_TABLES = (
     "shoppers",
@@ -140,6 +142,9 @@ COLUMN_TYPES: dict[str, dict[str, str]] = {
     },
 }
 
+#: Times without which an event means nothing: a text that cannot be read as one stops the job.
+EVENT_TIMES = {"touchpoints": "touch_timestamp", "web_sessions": "session_start"}
+
 
 def _candidates(root: str, name: str) -> list[tuple[str, str]]:
     root = root.rstrip("/")
@@ -151,7 +156,11 @@ def _candidates(root: str, name: str) -> list[tuple[str, str]]:
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Cast known columns to their declared types; keep the rest as they are."""
+    """Cast known columns to their declared types; keep the rest as they are.
+
+    Values that do not fit become NULL, except unreadable event times: the job
+    that reads one stops with an error naming table and column.
+    """
     types = COLUMN_TYPES.get(name, {})
     columns = []
     for field in df.schema.fields:
@@ -159,9 +168,9 @@ def conform(df: DataFrame, name: str) -> DataFrame:
         if wanted is None or field.dataType.simpleString() == wanted:
             columns.append(F.col(field.name))
         elif wanted == "timestamp_ntz" and isinstance(field.dataType, T.StringType):
-            from liftmart.functions.timeparse import parse_timestamp_text
-
-            columns.append(parse_timestamp_text(field.name).alias(field.name))
+            strict = EVENT_TIMES.get(name) == field.name
+            parsed = parse_timestamp_strict(field.name, f"{name}.{field.name}") if strict else parse_timestamp_text(field.name)
+            columns.append(parsed.alias(field.name))
         else:
             columns.append(F.col(field.name).try_cast(wanted).alias(field.name))
     return df.select(*columns)

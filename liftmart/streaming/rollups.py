@@ -16,7 +16,8 @@ Parquet files:
   loses or doubles a row; progress and state live in the checkpoint.
 
 :func:`current_rows` reads the table back as one row per key: the row of the
-latest batch that changed it.
+latest batch that changed it. After every hundredth batch the stream stores
+these rows, so that a read takes at most a hundred batches of changes into account.
 """
 
 from __future__ import annotations
@@ -28,6 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from liftmart.sources.sinks import write_table
+from liftmart.sources.versions import current_version
+
+#: Where the current rows of a table are stored, beside it, and after how many batches.
+COMPACTED = "-compacted"
+COMPACT_EVERY = 100
+
 TOUCH_STREAM_COLUMNS = [
     "customer_id", "session_id", "touch_timestamp", "channel", "campaign_id", "click_flag", "cost", "received_at",
 ]
@@ -77,11 +85,16 @@ def daily_channel_updates(touches: DataFrame) -> DataFrame:
     )
 
 
-def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's changed rows to ``<table>/batch_id=<n>``."""
+def batch_writer(table: str, keys: Sequence[str] = (), compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's changed rows to ``<table>/batch_id=<n>``.
+
+    With ``keys`` it stores the current row of each key after every so many batches.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        if keys and (batch_id + 1) % compact_every == 0:
+            write_table(_latest(batch.sparkSession, table, keys), f"{table}{COMPACTED}")
 
     return write
 
@@ -90,15 +103,18 @@ def start_rollup(
     updates: DataFrame,
     table: str,
     checkpoint: str,
+    keys: Sequence[str] = (),
+    compact_every: int = COMPACT_EVERY,
     available_now: bool = True,
     processing_time: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Start a rollup query in update mode. ``available_now`` drains what has landed and stops;
-    otherwise it runs on ``processing_time`` triggers until stopped."""
+    otherwise it runs on ``processing_time`` triggers until stopped. ``keys`` are those of the rollup,
+    by which its table is compacted."""
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(table))
+        .foreachBatch(batch_writer(table, keys, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     if name:
@@ -112,10 +128,17 @@ def start_rollup(
 
 def current_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """One row per key: the row written by the latest batch that changed it."""
-    history = spark.read.parquet(table)
+    return _latest(spark, table, keys).drop("batch_id")
+
+
+def _latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The current rows with the batch that wrote each."""
+    changes = spark.read.parquet(table)
+    folder = current_version(spark, f"{table}{COMPACTED}")
+    if folder:
+        # folders of earlier batches are not opened
+        compacted = spark.read.parquet(folder)
+        through = compacted.agg(F.max("batch_id")).first()[0]
+        changes = changes.where(F.col("batch_id") > through).unionByName(compacted)
     latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (
-        history.withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1)
-        .drop("_rank", "batch_id")
-    )
+    return changes.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftmart.operators import budget, monitoring, uplift
-from liftmart.sources import events
+from liftmart.sources import UnreadableTimeError, events
 
 
 def _rows(df):
@@ -101,6 +101,6 @@ def test_events_load_whole_or_not_at_all(spark, tmp_path):
     ], key=str)
     # an impossible date, made up for the test
     damaged = sessions.withColumn("session_start", F.lit("2023-02-30"))
-    with pytest.raises(events.UnreadableTimeError, match="web_sessions.session_start"):
+    with pytest.raises(UnreadableTimeError, match="web_sessions.session_start"):
         events.load_marketing_events(touches, damaged, f"{tmp_path}/bad")
     assert not os.path.exists(f"{tmp_path}/bad")

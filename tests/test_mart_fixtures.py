@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from liftmart.operators import mart
+from liftmart.operators import journeys, mart
 from liftmart.operators.journeys import ChannelCollisionError, check_channel_slugs
 
 T = dt.datetime
@@ -158,3 +158,14 @@ def test_model_features_in_order():
 def test_colliding_channels_are_refused():
     with pytest.raises(ChannelCollisionError, match="paid_search"):
         check_channel_slugs(["Paid Search", "paid search"])
+
+
+def test_pivot_of_thousands_of_channels(spark):
+    """Each of 3,000 made-up channels gets its column; the plan has no aggregate for each."""
+    channels = [f"Ch {k:04d}" for k in range(3000)]
+    rows = [(f"c{k % 7}", f"s{k}", T(2020, 1, 1), channels[k], "k", "t", 1, k % 2, None, "d", "g") for k in range(3000)]
+    wide = journeys.pivot_clicks(spark.createDataFrame(rows, TOUCHES), channels)
+    found = {row[0]: row for row in wide.collect()}
+    assert wide.columns == ["customer_id", *(f"clicks_ch_{k:04d}" for k in range(3000))] and len(found) == 7
+    for k in (0, 1, 8, 2999):
+        assert [found[f"c{c}"][k + 1] for c in range(7)] == [k % 2 if k % 7 == c else 0 for c in range(7)]

@@ -60,7 +60,7 @@ def test_ranking_metrics_match_brute_force(spark):
     # scores rounded to 2 places so that many ties occur, including across classes
     pairs = [(round(rng.random(), 2), int(rng.random() < 0.3)) for _ in range(400)]
     df = spark.createDataFrame(pairs, "p double, y int")
-    row = modeling.ranking_metrics(df, "y", "p", buckets=10).first()
+    row = modeling.ranking_metrics(df, "y", "p").first()
     assert math.isclose(row["roc_auc"], _brute_auc(pairs), rel_tol=1e-12)
     assert math.isclose(row["pr_auc"], _brute_ap(pairs), rel_tol=1e-12)
 
@@ -130,7 +130,7 @@ def test_model_round_trip_and_alignment(spark, tmp_path):
     saved = modeling.SavedModel(model, FEATURES, "y")
     folder = str(tmp_path / "model")
     saved.save(spark, folder, {"roc_auc": float("nan")})
-    assert modeling.read_json_document(spark, f"{folder}/metrics") == {"roc_auc": None}
+    assert modeling.read_json_document(spark, folder, "metrics") == {"roc_auc": None}
     again = modeling.SavedModel.load(spark, folder)
     assert again.features == FEATURES
     records = spark.createDataFrame([("a", "0.9", "north", "extra"), ("b", "oops", None, "x")],

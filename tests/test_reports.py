@@ -219,7 +219,7 @@ def test_streamed_scores_equal_batch_scores(spark, tmp_path):
         folder_part = landing / str(part)
         folder_part.mkdir(parents=True)
         (folder_part / "records.json").write_text("\n".join(json.dumps(r) for r in chunk) + "\n")
-        scoring.start_scoring(scoring.score_arrivals(spark, folder, str(landing)), out, checkpoint).awaitTermination()
+        scoring.start_scoring(scoring.read_records(spark, str(landing)), folder, out, checkpoint).awaitTermination()
     streamed = {r[0]: (r[1], r[2]) for r in spark.read.parquet(out).collect()}
     assert len(streamed) == len(records) and spark.read.parquet(out).count() == len(records)
     aligned = spark.createDataFrame(
