@@ -1,6 +1,6 @@
-"""Checks of what the reports and models rest on: balance between arms, and drift of the features.
+"""Checks of what the reports and models rest on: balance between arms, drift of the features, and what drives the outcomes.
 
-Both turn the mart's wide rows into (name, value) rows that Spark combines
+All turn the mart's wide rows into (name, value) rows that Spark combines
 before the shuffle, so that what travels grows with the features only.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftmart.operators.effects import clip, propensity_scores
+from liftmart.operators.ordered import totals_before
 
 #: Days before the latest purchase from which a customer's first touch counts as new.
 CURRENT_DAYS = 90
@@ -113,3 +114,30 @@ def feature_drift(records: DataFrame, features: Sequence[tuple[str, str]]) -> Da
     return listed.join(whole).join(reduce(DataFrame.unionByName, drifts), "feature", "left").select(
         "feature", "baseline_records", "current_records", "drift"
     )
+
+
+def outcome_drivers(mart: DataFrame, features: Sequence[str], outcomes: Sequence[str] = ("converted_30d", "retained_180d")) -> DataFrame:
+    """Per outcome and numeric feature: its means with and without the outcome, and how well it alone tells them apart.
+
+    ``separation`` is the share of pairs of a customer with the outcome and one
+    without in which the former has the higher value, equal values counting half.
+    Customers are added up per distinct value first.
+    """
+    cells = F.explode(F.array(*(F.struct(F.lit(name).alias("feature"), F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias("value")) for name in features)))
+    with_outcome = [F.sum(F.col(outcome).cast("bigint")).alias(outcome) for outcome in outcomes]
+    by_value = mart.select(cells.alias("cell"), *outcomes).select("cell.*", *outcomes).groupBy("feature", "value").agg(F.count("*").alias("all"), *with_outcome)
+    placed = totals_before(by_value, [F.col("feature"), F.col("value")], ["all", *outcomes])
+    found = []
+    for outcome in outcomes:
+        yes, no, below = F.col(outcome), F.col("all") - F.col(outcome), F.col("before_all") - F.col(f"before_{outcome}")
+        sums = placed.groupBy("feature").agg(
+            F.sum(yes).alias("yes"), F.sum(no).alias("no"), F.sum(yes * F.col("value")).alias("yes_total"), F.sum(no * F.col("value")).alias("no_total"),
+            # features follow each other in one order, so those before this one are taken off again
+            F.min(below).alias("start"), F.sum(yes.cast("double") * (below + no / 2)).alias("wins"),
+        )
+        separation = F.try_divide(F.col("wins") - F.col("start") * F.col("yes"), F.col("yes").cast("double") * F.col("no"))
+        found.append(sums.select(
+            F.lit(outcome).alias("outcome"), "feature", F.try_divide("yes_total", "yes").alias("positive_mean"),
+            F.try_divide("no_total", "no").alias("negative_mean"), separation.alias("separation"),
+        ))
+    return reduce(DataFrame.unionByName, found)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftmart.operators import audience, commerce, experiments
+from liftmart.operators import audience, commerce, experiment_checks, experiments
 from liftmart.session import run_dir
 from liftmart.sources.sinks import write_report
 from liftmart.sources.tables import read_tables
@@ -122,3 +122,15 @@ __all__ = [
     "variant_rates",
     "variant_summary",
 ]
+
+
+def exposed_customer_value(spark: SparkSession, root: str) -> DataFrame:
+    """The experiment in money: revenue per exposed customer and order value by arm, and whether the lift could be chance."""
+    t = read_tables(spark, root, ["shoppers", "purchases", "payments", "assignments"])
+    return experiment_checks.exposed_customer_value(*t.values())
+
+
+def validate_experiments(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment: are the arms even, is anyone in both, and how small a lift could it show."""
+    t = read_tables(spark, root, ["shoppers", "purchases", "touchpoints", "assignments"])
+    return experiment_checks.validate_experiments(*t.values())

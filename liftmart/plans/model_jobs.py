@@ -10,19 +10,20 @@ paths.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftmart.operators import effects, experiments, mart, modeling, monitoring, uplift
+from liftmart.operators import calibration, effects, experiments, mart, modeling, monitoring, snapshots, uplift
 from liftmart.operators.audience import first_last_touch
 from liftmart.operators.commerce import as_of_date
 from liftmart.plans.mart_jobs import build_feature_mart
 from liftmart.session import ensure_checkpoint_dir, location_tag, run_dir, shared_dir
 from liftmart.sources.sinks import read_report, read_saved, write_report, write_table
 from liftmart.sources.tables import read_tables
-from liftmart.sources.versions import current_version
+from liftmart.sources.versions import current_version, new_version
 
 CONVERSION_LABEL = "converted_30d"
 RETENTION_LABEL = "retained_180d"
@@ -177,6 +178,46 @@ def train_uplift_model(spark: SparkSession, root: str, out: str | None = None) -
     return uplift.score_uplift(mart_df, {arm: model for arm, (model, _) in fitted.items()})
 
 
+def calibrate_conversion_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's conversion score beside the corrected one, which can be read as a probability.
+
+    Of the customers that the saved model was not fitted on, half serve to fit
+    the correction and half to judge it. The correction is saved next to the
+    model. Fails when there is no saved mart or model.
+    """
+    ensure_checkpoint_dir(spark)
+    folder = model_folder(spark, root, CONVERSION_LABEL)
+    saved = modeling.SavedModel.load(spark, folder)
+    split = calibration.three_way_split(saved_mart(spark, mart_folder(spark, root)), CONVERSION_LABEL)
+    scores = modeling.score(saved.model, split, saved.features, "customer_id", "conversion_probability")
+    scored = split.select("customer_id", "split", CONVERSION_LABEL).join(scores.drop("prediction"), "customer_id").checkpoint()
+    correction = calibration.fit_calibration(scored.where("split = 'calibration'"), CONVERSION_LABEL, "conversion_probability")
+    with new_version(spark, f"{folder}-calibration") as version:
+        correction.save(f"{version}/correction")
+    return calibration.calibrate(scored, correction, "conversion_probability")
+
+
+def conversion_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How well each numeric feature of the mart alone tells customers with an outcome from the others."""
+    mart_df = ensure_mart(spark, root)
+    return monitoring.outcome_drivers(mart_df, [name for name, role in features_of(mart_df) if role == "numeric"])
+
+
+def build_feature_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write what was known about each customer at each month's start, and what followed, as a table."""
+    t = read_tables(spark, root, ["shoppers", "purchases", "payments", "touchpoints", "web_sessions"])
+    return write_table(snapshots.feature_snapshots(*t.values()), out or run_dir(spark, "feature-snapshots"))
+
+
+def forecast_conversions(spark: SparkSession, root: str, today: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """Each touched non-buyer's chance to buy in the 30 days after ``today``; the fitted model is saved to ``out``."""
+    ensure_checkpoint_dir(spark)
+    t = read_tables(spark, root, ["shoppers", "purchases", "touchpoints", "web_sessions"])
+    forecast, model = snapshots.forecast_conversions(*t.values(), today=today)
+    model.save(spark, out or run_dir(spark, "forecast-model"))
+    return forecast
+
+
 def mart_population(mart_df: DataFrame) -> DataFrame:
     """The A/B population as read from the saved mart (revenue is the mart's total_revenue)."""
     return mart_df.select(
