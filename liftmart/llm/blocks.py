@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUESTIONS = "block int, digit int, keys binary, owners binary"
@@ -20,20 +20,22 @@ QUESTION_TYPE = pa.schema([("block", pa.int32()), ("digit", pa.int32()), ("keys"
 ANSWER_TYPE = pa.schema([("block", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary())])
 
 
-def digits(spark: SparkSession) -> int:
-    """Number of leading digits by which keys meet: one for every two shuffle partitions.
+#: Bytes of text for each leading digit, at most about; a block has a quarter of it.
+DIGIT_TEXT = 1 << 25
+
+
+def digits(docs: DataFrame) -> int:
+    """Number of leading digits by which the keys of ``docs`` meet: one for every two shuffle partitions, and more for much text.
 
     Each block sends a row for each digit, so more of them would mean many small rows.
     """
-    return (int(spark.conf.get("spark.sql.shuffle.partitions")) + 1) // 2
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return max((int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1) // 2, size // DIGIT_TEXT)
 
 
-def text_blocks(docs: DataFrame, carried: list[str | Column] | None = None) -> DataFrame:
-    """``block``, ``doc_id``, ``text`` and ``rest`` (the ``carried`` columns) of all documents.
-
-    A block holds about half of a shuffle partition's texts.
-    """
-    count = 4 * digits(docs.sparkSession)
+def text_blocks(docs: DataFrame, carried: list[str | Column] | None = None, digits: int = 8) -> DataFrame:
+    """``block``, ``doc_id``, ``text`` and ``rest`` (the ``carried`` columns) of all documents, in four blocks for each digit."""
+    count = 4 * digits
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("block")
     rest = [F.struct(*carried).alias("rest")] if carried else []
     return docs.select(block, F.col("doc_id").cast("long"), F.col("text").cast("string"), *rest)

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftmart.llm.blocks import digits
 from liftmart.llm.text import RangeHash, shingles, slices, utf8, words
 
 SHINGLE = 5
@@ -77,7 +76,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """
     lowest = np.iinfo(np.int64).min
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest)).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    ranges = 4 * digits(docs.sparkSession)
+    ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = [k / ranges for k in range(1, ranges)]
     top, cuts = docs.agg(F.max("doc_id"), F.percentile_approx("doc_id", parts, 100 * ranges)).first()
     cuts = np.unique(np.array(cuts or [], np.int64))

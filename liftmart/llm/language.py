@@ -152,7 +152,9 @@ def predict(docs: DataFrame, model: Centroids | None) -> DataFrame:
 
 
 def keep_recognised(docs: DataFrame, model: Centroids | None) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, whose text is not rejected."""
+    """The rows of ``docs``, all columns as they are, whose text is not rejected; without a model all of them."""
+    if model is None:
+        return docs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

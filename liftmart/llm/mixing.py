@@ -52,7 +52,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: str = "mix")
 
     A document of a source whose target is r times its size is taken floor(r)
     times, and once more with the remaining probability, drawn from a hash of
-    ``seed`` and ``doc_id``: reruns agree. Null texts count no words; null
+    ``seed`` and ``doc_id``, or the text where there is no id: reruns agree. Null texts count no words; null
     sources are one source. Columns of ``docs`` with these names are replaced.
     """
     docs = docs.drop("size", "source_size", "target", "copies")
@@ -61,7 +61,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: str = "mix")
     if targets.count() <= BROADCAST_SOURCES:
         targets = F.broadcast(targets)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    copies = F.floor(rate) + (unit_draw(seed, F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) < rate - F.floor(rate)).cast("long")
+    copies = F.floor(rate) + (unit_draw(seed, F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), "text"), F.lit(""))) < rate - F.floor(rate)).cast("long")
     return (
         docs.join(targets, docs["source"].eqNullSafe(targets["_source"])).drop("_source")
         .withColumn("size", word_count("text")).withColumn("copies", copies)

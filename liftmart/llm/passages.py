@@ -53,8 +53,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     judged on the input. A null text has no words; a null ``doc_id`` counts as
     larger than all others. Rows with the same id are one document's.
     """
-    texts = blocks.text_blocks(docs)
-    digits = blocks.digits(docs.sparkSession)
+    digits = blocks.digits(docs)
+    texts = blocks.text_blocks(docs, digits=digits)
 
     def ask_anchors(table: pa.Table) -> pa.Table:
         found = [anchors(*hashed(data, bounds))[1] for _, _, data, bounds in slices(*utf8(table["text"]))]

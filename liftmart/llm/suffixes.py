@@ -20,12 +20,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from liftmart.llm import blocks
 from liftmart.llm.passages import repeated
 from liftmart.llm.text import RangeHash, covered, slices, strings, utf8
 
 LENGTH = 400
+#: Bytes of text worked on at once, which temporarily takes some fifty times as much memory.
+SLICE = 1 << 18
 
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 KEPT_TYPE = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
@@ -93,8 +96,11 @@ def in_company(first: np.ndarray) -> np.ndarray:
     return np.append(same, False) | np.insert(same, 0, False)
 
 
-def sort_runs(asked: DataFrame) -> DataFrame:
-    """Answers with the second digits of runs whose first digit recurs, and SETTLED or OPEN for each."""
+def sort_runs(asked: DataFrame, keep_first: bool) -> DataFrame:
+    """Answers with the second digits of runs whose first digit recurs, and SETTLED or OPEN for each.
+
+    With ``keep_first`` the lowest block that has a stretch is not told that it is settled.
+    """
 
     def find(table: pa.Table) -> pa.Table:
         first, rows = blocks.unpack(table["keys"])
@@ -107,6 +113,8 @@ def sort_runs(asked: DataFrame) -> DataFrame:
         chosen = np.zeros(len(first), bool)  # one block shows the suffixes of a stretch to the others
         new = np.diff(pair[order], prepend=-1) > 0
         chosen[order[new]] = True
+        if keep_first:
+            fate[chosen] = 0
         fate = (fate | np.where(mixed & chosen, OPEN, 0)).astype(np.uint64)
         told = (fate > 0) | mixed
         return blocks.answers(table["block"].to_numpy(), rows[told], second[told], fate[told])
@@ -120,23 +128,23 @@ def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
     return np.bincount(character, ~gone)[character] == 0 if len(data) else gone
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, cut_characters: bool = True, carried: list[str | Column] | None = None) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, cut_characters: bool = True, carried: list[str | Column] | None = None, keep_first: bool = False) -> DataFrame:
     """Each document without the bytes of ``length``-byte strings that start more than once in all texts.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     stretches) and ``kept`` (the other bytes) for every row of ``docs``, and with
     ``carried`` these columns of it as a struct ``rest``. Bytes of a character go
-    singly, or only together if ``cut_characters`` is false. Every occurrence goes, the first one included, and
-    occurrences may overlap. Strings are judged on the input and lie in one
+    singly, or only together if ``cut_characters`` is false. Every occurrence goes, the first one included, unless
+    ``keep_first``: then one occurrence of each string stays, of a longer passage the same text's. Occurrences may overlap. Strings are judged on the input and lie in one
     text. A null text is empty; texts below ``length`` bytes stay whole; two
     equal rows are two texts.
     """
-    texts = blocks.text_blocks(docs, carried)
+    digits = blocks.digits(docs)
+    texts = blocks.text_blocks(docs, carried, digits)
     returned = KEPT + (f", rest {texts.schema['rest'].dataType.simpleString()}" if carried else "")
-    digits = blocks.digits(docs.sparkSession)
 
     def runs_of(table: pa.Table) -> list[Runs]:
-        return [Runs(data, bounds, length) for _, _, data, bounds in slices(*utf8(table["text"]))]
+        return [Runs(data, bounds, length) for _, _, data, bounds in slices(*utf8(table["text"]), size=SLICE)]
 
     def joined(parts: list[np.ndarray]) -> np.ndarray:
         return np.concatenate([np.zeros(0, np.uint64), *parts])
@@ -158,17 +166,20 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, cut_character
         at = np.minimum(np.searchsorted(keys, second[lead]), max(len(keys) - 1, 0))
         heard = keys[at] == second[lead] if len(keys) else np.zeros(len(lead), bool)
         fate = np.where(heard, fate[at], 0) if len(keys) else np.zeros(len(lead), np.uint64)
-        settled = (count > 1) | (fate & SETTLED > 0)
+        settled = ((count > 1) | (fate & SETTLED > 0))[pair]
+        if keep_first:
+            settled[lead[fate & SETTLED == 0]] = False
         compared = (fate & OPEN > 0) | (~heard & in_company(first[lead]))
         shown = np.zeros(len(first), bool)
         shown[lead] = compared
-        return settled[pair], shown
+        return settled, shown
 
     def ask_suffixes(table: pa.Table, told: pa.Table) -> pa.Table:
         found = runs_of(table)
         shown = np.split(fates(found, told)[1], np.cumsum([len(r.starts) for r in found]))
         keys = joined([r.suffixes(chosen)[1] for r, chosen in zip(found, shown)])
-        return blocks.questions(table["block"][0].as_py(), digits, np.unique(keys))
+        keys, block = np.unique(keys), table["block"][0].as_py()
+        return blocks.questions(block, digits, keys, np.full(len(keys), block, np.int64) if keep_first else None)
 
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
         found = runs_of(table)
@@ -176,11 +187,18 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, cut_character
         settled, shown = fates(found, told.filter(pa.array(about_runs)))
         cuts = np.cumsum([len(r.starts) for r in found])
         suffixes = [r.suffixes(chosen) for r, chosen in zip(found, np.split(shown, cuts))]
-        shared = np.union1d(blocks.unpack(told.filter(pa.array(~about_runs))["keys"])[0], repeated(joined([keys for _, keys in suffixes])))
+        shared, own = blocks.unpack(told.filter(pa.array(~about_runs))["keys"])[0], joined([keys for _, keys in suffixes])
+        if keep_first:
+            again = np.ones(len(own), bool)
+            again[np.unique(own, return_index=True)[1]] = False
+            again |= np.isin(own, shared)
+        else:
+            again = np.isin(own, np.union1d(shared, repeated(own)))
+        again = np.split(again, np.cumsum([len(keys) for _, keys in suffixes]))
         out = []
-        for (first, last, data, bounds), run, done, (at, keys) in zip(slices(*utf8(table["text"])), found, np.split(settled, cuts), suffixes):
+        for (first, last, data, bounds), run, done, (at, _), out_of in zip(slices(*utf8(table["text"]), size=SLICE), found, np.split(settled, cuts), suffixes, again):
             sizes = np.bincount(run.starts[done], minlength=run.total + 1) - np.bincount(run.ends[done] - 1 + length, minlength=run.total + 1)
-            gone = (np.cumsum(sizes[:-1]) > 0) | covered(at[np.isin(keys, shared)], length, run.total)
+            gone = (np.cumsum(sizes[:-1]) > 0) | covered(at[out_of], length, run.total)
             if not cut_characters:
                 gone = whole_characters(data, gone)
             begins = gone.copy()
@@ -199,7 +217,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, cut_character
         return kept.append_column("rest", table["rest"]) if "rest" in table.column_names else kept
 
     by_block = texts.groupBy("block")
-    sorted_runs = sort_runs(by_block.applyInArrow(ask_runs, blocks.QUESTIONS))
+    sorted_runs = sort_runs(by_block.applyInArrow(ask_runs, blocks.QUESTIONS), keep_first)
     asked = by_block.cogroup(sorted_runs.groupBy("block")).applyInArrow(ask_suffixes, blocks.QUESTIONS)
-    told = sorted_runs.unionByName(blocks.elsewhere(asked))
+    # answers about suffixes come without owners
+    others = blocks.first_owners(asked).withColumn("owners", F.lit(b"")) if keep_first else blocks.elsewhere(asked)
+    told = sorted_runs.unionByName(others)
     return by_block.cogroup(told.groupBy("block")).applyInArrow(remove, returned)

@@ -36,11 +36,11 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def slices(data: np.ndarray, bounds: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about ``SLICE_BYTES``, ``most`` texts each: first and last text (exclusive), their bytes and bounds."""
+def slices(data: np.ndarray, bounds: np.ndarray, most: int = 1 << 20, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of whole texts of about ``size`` bytes, ``most`` texts each: first and last text (exclusive), their bytes and bounds."""
     first = 0
     while first < len(bounds) - 1:
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
         last = min(last, first + most)
         yield first, last, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last

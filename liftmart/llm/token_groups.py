@@ -21,11 +21,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from liftmart.llm import blocks
 from liftmart.llm.text import LOWER, RangeHash, shingles, slices, utf8, words
@@ -40,6 +38,8 @@ SPARE = 20
 PART = 1000
 #: Up to so many rows of two or three numbers are sent to every executor.
 SENT = 500_000
+#: Bytes of text worked on at once, which temporarily takes some twenty times as much memory.
+SLICE = 1 << 18
 #: So many of the most frequent tokens come last in the order, the most frequent at the end.
 FREQUENT = 200_000
 
@@ -57,7 +57,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def token_sets(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens of each text in ascending order, one text after the other, and where each begins."""
     keys, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-    for first, last, data, bounds in slices(*utf8(texts)):
+    for first, last, data, bounds in slices(*utf8(texts), size=SLICE):
         data = LOWER[data]
         starts, ends, before = words(data, bounds)
         own, text = shingles(RangeHash(data)(starts, ends), before, SHINGLE)
@@ -112,8 +112,8 @@ def profiles(docs: DataFrame) -> DataFrame:
 
     Equal sets have one key. The lowest block that has a key speaks for it.
     """
-    texts = blocks.text_blocks(docs)
-    digits = blocks.digits(docs.sparkSession)
+    digits = blocks.digits(docs)
+    texts = blocks.text_blocks(docs, digits=digits)
     top = frequent_tokens(docs)
     places = np.argsort(top)
     frequent = top[places]
@@ -166,27 +166,6 @@ def at_hand(nodes: DataFrame) -> DataFrame:
     return F.broadcast(nodes) if nodes.count() <= SENT else nodes
 
 
-@F.pandas_udf(BooleanType())
-def linked(one: pd.Series, other: pd.Series) -> pd.Series:
-    """Whether two sets of tokens are similar enough."""
-    out = []
-    for a, b in zip(one, other):
-        a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        common = 0
-        if 100 * min(len(a), len(b)) >= LIKENESS * max(len(a), len(b)):
-            common = len(np.intersect1d(a, b, assume_unique=True))
-        out.append(100 * common >= LIKENESS * (len(a) + len(b) - common))
-    return pd.Series(out, dtype=bool)
-
-
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``node``, ``other`` whose token sets are linked."""
-    nodes = stored(pairs.select("node").union(pairs.select("other")).distinct(), "compared")
-    sets = sets.join(at_hand(nodes), "node", "left_semi")
-    others = sets.select(F.col("node").alias("other"), F.col("tokens").alias("other_tokens"))
-    return pairs.join(sets, "node").join(others, "other").where(linked("tokens", "other_tokens")).select("node", "other")
-
-
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node that links lead to, for every linked node but the roots.
 
@@ -234,13 +213,9 @@ def compare(sets: list[np.ndarray]) -> np.ndarray:
     return least
 
 
-def linked_in_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links ``node``, ``other`` that connect what is connected among the ``members`` (``node``, ``group``) of each group."""
-    parts = F.ceil(F.col("count") / PART)
-    sized = members.join(members.groupBy("group").count(), "group").withColumn("part", F.pmod(F.xxhash64("node"), parts))
-    met = sized.select("node", "group", "part", F.explode(F.sequence(F.lit(0), parts - 1)).alias("with"))
-    met = met.select("node", F.xxhash64("group", F.least("part", "with"), F.greatest("part", "with")).alias("meeting"))
-    tasks = 4 * blocks.digits(members.sparkSession)
+def linked_where_met(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``node``, ``other`` that connect what is connected among the nodes of each ``meeting`` in ``met``."""
+    tasks = 2 * int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("meeting")
@@ -251,10 +226,33 @@ def linked_in_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
         changed = roots != np.arange(len(roots))
         return pa.table({"node": nodes[changed], "other": nodes[roots[changed]]})
 
-    sets = sets.join(at_hand(stored(members.select("node").distinct(), "compared")), "node", "left_semi")
+    sets = sets.join(at_hand(stored(met.select("node").distinct(), "compared")), "node", "left_semi")
     return met.join(sets, "node").groupBy(F.pmod("meeting", F.lit(tasks)).alias("task")).applyInArrow(link, "node long, other long")
 
 
+def linked_in_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that connect what is connected among the ``members`` (``node``, ``group``) of each group."""
+    parts = F.ceil(F.col("count") / PART)
+    sized = members.join(members.groupBy("group").count(), "group").withColumn("part", F.pmod(F.xxhash64("node"), parts))
+    met = sized.select("node", "group", "part", F.explode(F.sequence(F.lit(0), parts - 1)).alias("with"))
+    return linked_where_met(met.select("node", F.xxhash64("group", F.least("part", "with"), F.greatest("part", "with")).alias("meeting")), sets)
+
+
+def linked_across(guests: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between ``guests`` (``node``, ``group``) and the ``members`` (alike) of the group that each visits.
+
+    Guests and members are cut into parts, and each part of guests meets each
+    part of members once, however many tokens they share.
+    """
+    sizes = guests.groupBy("group").agg(F.count("*").alias("guests")).join(members.groupBy("group").agg(F.count("*").alias("hosts")), "group")
+    parts = [F.ceil(F.col(name) / PART) for name in ("guests", "hosts")]
+    met = []
+    for side, (own, others) in zip((guests, members), (parts, parts[::-1])):
+        placed = side.join(sizes, "group").select("node", "group", F.pmod(F.xxhash64("node"), own).alias("part"), F.explode(F.sequence(F.lit(0), others - 1)).alias("with"))
+        met.append(placed.select("node", F.xxhash64("group", *(("part", "with") if side is guests else ("with", "part"))).alias("meeting")))
+    return linked_where_met(met[0].union(met[1]), sets)
+
+
 def placed_in(held: DataFrame, groups: DataFrame, connected: DataFrame) -> DataFrame:
     """``held`` with the ``group`` and the component's ``root`` of each node; a node without one is its own."""
     placed = held.join(at_hand(groups), "node", "left").join(at_hand(connected), "node", "left")
@@ -304,11 +302,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bound = met.where(f"100 * n_shingles >= {LIKENESS} * least and 100 * most >= {LIKENESS} * n_shingles")
     # the smallest holder of any of the tokens in common sets how many there have to be
     bound = bound.groupBy("node", "n_shingles", "root", "other_group").agg(F.count("*").alias("count"), F.min("least").alias("least")).where(f"count > floor(least(n_shingles, least) / {SPARE})")
-    opened = asking.select("token", "node").join(bound.drop("count", "least"), "node")
-    inside = asking.select("token", F.col("group").alias("other_group"), F.col("node").alias("other"), F.col("n_shingles").alias("size"), F.col("root").alias("other_root"))
-    pairs = opened.join(inside, ["token", "other_group"]).where("root <> other_root").where(similar("n_shingles", "size"))
-    pairs = pairs.groupBy("node", "other", "n_shingles", "size").count().where(f"count > floor(least(n_shingles, size) / {SPARE})").select("node", "other")
-    grouped = components(links.union(verified(pairs, sets)))
+    guests = stored(bound.select("node", F.col("other_group").alias("group")).distinct(), "guests")
+    grouped = components(links.union(linked_across(guests, asking.select("node", "group").distinct(), sets)))
 
     rows = described.select("doc_id", "n_shingles", "node").join(grouped, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))

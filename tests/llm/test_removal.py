@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from liftmart.llm import blocks, fingerprints, passages, suffixes, token_groups
-from tests.llm.rows import documents, edited_copies, nothing, texts, with_repeats
+from tests.llm.rows import documents, edited_copies, nothing, sentence, texts, with_repeats
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -96,3 +96,38 @@ def test_empty_tables_repeated_rows_and_missing_ids(spark, operator):
     assert operator(nothing(spark)).count() == 0
     docs = with_repeats(documents(spark))
     assert operator(docs).count() == docs.count()
+
+
+def test_one_occurrence_of_a_passage_can_stay(spark):
+    """Passages shared by two, three or thirty texts, alone or in other surroundings, and one that recurs in a text."""
+    passages_ = [sentence(seed, 40) for seed in range(50, 56)]
+    own = {k: sentence(100 + k, 30) for k in range(60)}
+    rows = {k: own[k] for k in own}
+    for passage, holders in zip(passages_, ([1, 2], [3, 4, 5], range(10, 40), [41, 42], [43], [50, 51])):
+        for k in holders:
+            rows[k] = f"{rows[k]} {passage}"
+    rows[43] = f"{rows[43]} {own[44]} {passages_[4]}"
+    rows[51] = f"{rows[51]} {passages_[0]}"
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string").repartition(4)
+    kept = {row.doc_id: bytes(row.kept).decode() for row in suffixes.remove_repeated_strings(docs, 100, keep_first=True).collect()}
+    for passage in passages_:
+        # the ends may go with what is next to them
+        assert sum(passage[10:-10] in text for text in kept.values()) == 1
+    assert all(own[k][5:-5] in kept[k] for k in own if k != 44) and len(kept) == len(rows)
+    assert sum(own[44][5:-5] in text for text in kept.values()) == 1
+
+
+def test_components_of_a_large_family(spark):
+    """5,000 made-up copies of one text, each with a word of its own, and texts that only some of them are near."""
+    words = [f"w{k}" for k in range(80)]
+    rows = {k: " ".join([*words[: k % 70], f"c{k}", *words[k % 70 + 1 :]]) for k in range(5000)}
+    rows |= {5000 + k: " ".join([*words[: 66 + k], *(f"x{j}" for j in range(14 - k))]) for k in range(8)}
+    rows |= {6000 + k: " ".join([*words[:40], *(f"y{k}z{j}" for j in range(40))]) for k in range(300)}
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in token_groups.near_duplicates(docs).collect()}
+    sets = shingle_sets(rows)
+    # each set against those of twenty representatives, through which all copies hang together
+    heads = list(range(0, 70, 3))
+    for k, own in sets.items():
+        near = any(100 * len(own & sets[head]) >= 80 * len(own | sets[head]) for head in heads)
+        assert (found[k] == 0) == near or k >= 5000 and not near and any(100 * len(own & other) >= 80 * len(own | other) for other in sets.values() if other is not own)
