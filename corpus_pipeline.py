@@ -17,7 +17,7 @@ from liftmart.llm import language, mixing, suffixes, token_groups, tokens
 from liftmart.llm.queries import RANKS, table
 from liftmart.session import run_dir
 
-#: Repeated strings from this length on go: a little less than 50 words.
+#: Of strings from this length on (a little less than 50 words) one occurrence stays.
 REPEATED_BYTES = 250
 
 
@@ -43,10 +43,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without the strings that recur in the corpus; those left without any word go."""
+    """Documents without the strings that another place of the corpus keeps; those left without any word go."""
     # texts come back as what is kept of them, so only whether there is one is carried
     carried = [F.substring(c, 1, 0).alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    kept = suffixes.remove_repeated_strings(docs, REPEATED_BYTES, cut_characters=False, carried=carried)
+    kept = suffixes.remove_repeated_strings(docs, REPEATED_BYTES, cut_characters=False, carried=carried, keep_first=True)
     whole, text = F.col("n_removed") == 0, F.col("kept").cast("string")
     changed = {
         "text": F.when(F.col("rest.text").isNotNull(), text),
@@ -58,7 +58,8 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.repeat(mixing.mix(docs)).select(*docs.columns)
+    packed = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("doc"))
+    return mixing.repeat(mixing.mix(packed)).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
