@@ -21,9 +21,9 @@ from liftmart.llm.text import slices, utf8
 
 FEATURES = 4096
 CENTROIDS = 3
-#: The classifier is fitted on about so many texts of each of the most frequent languages.
-SAMPLE = 500
-LANGUAGES = 100
+#: The classifier is fitted on about so many texts of each language, and on fewer of each if they are more than ``TEXTS`` in all.
+SAMPLE, LEAST_SAMPLE = 500, 20
+TEXTS = 20_000
 #: A text is rejected below this share of the cosine that texts with as many different trigrams usually have.
 REJECTED_BELOW = 0.1
 UNKNOWN = "und"
@@ -89,15 +89,20 @@ def cluster(vectors: np.ndarray, count: int = CENTROIDS, rounds: int = 10) -> np
 def learn(labelled: DataFrame) -> Centroids | None:
     """Fit centroids on a sample of the rows of ``text`` and ``lang``; null languages and texts are passed over.
 
-    The sample has about ``SAMPLE`` whole texts of each language, chosen by a hash
-    of ``doc_id``. None if there is nothing to learn from.
+    The sample has at most about ``SAMPLE`` whole texts of each language, chosen by
+    a hash of ``doc_id`` (of the text where there is none), and at least one;
+    equal texts count once. None if there is nothing to learn from.
     """
-    labelled = labelled.where("lang is not null and text is not null")
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
-    if not counts:
+    key = F.coalesce(F.col("doc_id").cast("string"), F.col("text"))
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", unit_draw("language", key).alias("draw"))
+    # one row for each language
+    found = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("least")).toArrow().to_pylist()
+    if not found:
         return None
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE / n))])[F.col("lang")]
-    sample = labelled.where(unit_draw("language", F.coalesce(F.col("doc_id"), F.lit(0))) < share)
+    each = max(LEAST_SAMPLE, min(SAMPLE, TEXTS // len(found)))
+    below = [(row["lang"], max(row["least"], min(1.0, each / row["n"]))) for row in found]
+    shares = labelled.sparkSession.createDataFrame(below, "lang string, below double")
+    sample = labelled.join(F.broadcast(shares), "lang").where("draw <= below").dropDuplicates(["lang", "text"])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,18 +113,25 @@ def learn(labelled: DataFrame) -> Centroids | None:
                 yield pa.record_batch([batch["lang"][first:last], pa.array(packed, pa.binary())], names=["lang", "counts"])
 
     rows = sample.select("lang", "text").mapInArrow(features, "lang string, counts binary").toArrow().sort_by([("lang", "ascending"), ("counts", "ascending")])
-    matrix = np.zeros((len(rows), FEATURES), np.float32)
-    for row, packed in zip(matrix, rows["counts"].to_pylist()):
-        at, n = np.frombuffer(packed, np.int32).reshape(2, -1)
-        row[at] = n
+    packed = [np.frombuffer(row, np.int32).reshape(2, -1) for row in rows["counts"].to_pylist()]
     languages = np.array(rows["lang"].to_pylist(), object)
-    model = Centroids(np.log((1 + len(matrix)) / (1 + (matrix > 0).sum(0))).astype(np.float32) + 1, np.zeros((0, FEATURES)), [], np.zeros(16))
-    vectors = model.vectors(matrix)
-    centres = {lang: cluster(vectors[languages == lang]) for lang in sorted(set(languages))}
+    texts_with = np.bincount(np.concatenate([slots for slots, _ in packed]), minlength=FEATURES)
+    model = Centroids(np.log((1 + len(packed)) / (1 + texts_with)).astype(np.float32) + 1, np.zeros((0, FEATURES)), [], np.zeros(16))
+
+    def counts_of(lang: str) -> np.ndarray:
+        own = np.flatnonzero(languages == lang)
+        matrix = np.zeros((len(own), FEATURES), np.float32)
+        for row, k in zip(matrix, own):
+            row[packed[k][0]] = packed[k][1]
+        return matrix
+
+    # one language at a time, as its texts are wide rows
+    centres = {lang: cluster(model.vectors(counts_of(lang))) for lang in sorted(set(languages))}
     model.centres = np.vstack(list(centres.values())).astype(np.float32)
     model.languages = [lang for lang, own in centres.items() for _ in own]
+    near = [((model.vectors(matrix) @ model.centres.T).max(1), length_class(matrix)) for matrix in map(counts_of, centres)]
+    cosines, lengths = map(np.concatenate, zip(*near))
     # the usual cosine of a length class, never above that of longer texts
-    cosines, lengths = (vectors @ model.centres.T).max(1), length_class(matrix)
     usual = [np.median(cosines[lengths == k]) if (lengths == k).sum() >= 5 else np.inf for k in range(16)]
     usual = np.minimum.accumulate(np.array(usual)[::-1])[::-1]
     model.usual = np.where(np.isinf(usual), np.median(cosines), usual)

@@ -27,7 +27,7 @@ def fold(folds: int) -> Column:
 
 
 def fluency_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """How well a network trained on the whole corpus predicts each document's characters."""
+    """How well a network trained on the whole corpus predicts each document's tokens."""
     docs = table(spark, tables, "documents")
     return fluency.score(docs, fluency.train_network(docs))
 

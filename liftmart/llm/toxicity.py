@@ -1,6 +1,6 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Terms are words and their beginnings. Beside a weight for each term the model
+Terms are words and their beginnings, hashed into a fixed number of slots. Beside a weight for each term the model
 learns a short vector, and the product of two terms' vectors adds to the score
 where both occur: an insult next to the mention of a group weighs more than
 the two apart.
@@ -9,7 +9,6 @@ the two apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +17,15 @@ from pyspark.sql import functions as F
 
 from liftmart.functions.hashing import unit_draw
 from liftmart.llm.text import RangeHash, slices, utf8
-from liftmart.session import ensure_checkpoint_dir
 
 #: The model is fitted on about so many texts of each label.
 SAMPLE = 3000
-#: Terms that the model knows: those of the sample that tell the labels apart best.
-TERMS = 2048
-#: A term has to occur in so many texts of the sample.
-LEAST_TEXTS = 5
+#: Terms are hashed into so many slots, whatever their number; a slot has to occur in so many texts of the sample.
+SLOTS = 1 << 18
+LEAST_TEXTS = 3
 FACTORS = 4
+#: Training takes so many steps over so many texts each.
+STEPS, BATCH = 200, 500
 #: Beginnings of words that count as terms, in bytes.
 BEGINNINGS = (4, 6)
 
@@ -58,49 +57,64 @@ def terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(keys), np.concatenate(texts)
 
 
-@dataclass
+def text_slots(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the terms of each text, once each, and their texts, in order of text."""
+    keys, texts = terms(data, bounds)
+    pairs = np.unique(texts * SLOTS + (keys >> np.uint64(46)).astype(np.int64))
+    return pairs % SLOTS, pairs // SLOTS
+
+
+def weight_of_pairs(texts: np.ndarray, count: int) -> np.ndarray:
+    """What a pair of terms counts in each text: less in long ones, which have many by chance."""
+    return 1 / np.maximum(np.bincount(texts, minlength=count), 1)
+
+
 class Machine:
-    """Known terms (sorted hashes), their weights and vectors, and the base score."""
-
-    known: np.ndarray
-    weights: np.ndarray
-    vectors: np.ndarray
-    base: float
-
-    def present(self, keys: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Known terms that occur in each text, once each: places in ``known``, and texts."""
-        low = np.zeros(1 << 16, bool)
-        low[self.known & np.uint64(0xFFFF)] = True
-        maybe = low[keys & np.uint64(0xFFFF)]
-        keys, texts = keys[maybe], texts[maybe]
-        at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1) if len(self.known) else np.zeros(0, int)
-        hit = self.known[at] == keys if len(self.known) else np.zeros(0, bool)
-        pairs = np.unique(texts[hit] * max(len(self.known), 1) + at[hit])
-        return pairs % max(len(self.known), 1), pairs // max(len(self.known), 1)
-
-    def score(self, at: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
-        linear = np.bincount(texts, self.weights[at], count)
-        sums = np.stack([np.bincount(texts, column[at], count) for column in self.vectors.T], 1)
-        squares = np.bincount(texts, (self.vectors[at] ** 2).sum(1), count)
-        return 1 / (1 + np.exp(-np.clip(self.base + linear + 0.5 * ((sums**2).sum(1) - squares), -30, 30)))
-
-    def train(self, rows: np.ndarray, labels: np.ndarray, steps: int = 300, rate: float = 0.03, decay: float = 2e-4) -> None:
-        """Adam on the logistic loss over all rows of a 0/1 matrix; ``decay`` draws weights towards 0."""
-        values = [self.weights.astype(np.float32), self.vectors.astype(np.float32), np.array([self.base], np.float32)]
-        moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
-        for step in range(1, steps + 1):
-            weights, vectors, base = values
-            sums = rows @ vectors
-            score = base + rows @ weights + 0.5 * ((sums**2).sum(1) - rows @ (vectors**2).sum(1))
-            error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) / len(labels)
-            seen = rows.T @ error
-            slopes = [seen + decay * weights, rows.T @ (error[:, None] * sums) - vectors * seen[:, None] + decay * vectors, error.sum(keepdims=True)]
-            for k, slope in enumerate(slopes):
-                first, second = moments[k]
-                first += 0.1 * (slope - first)
-                second += 0.01 * (slope**2 - second)
-                values[k] = values[k] - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-        self.weights, self.vectors, self.base = values[0], values[1], float(values[2][0])
+    """A weight and a vector for each slot, and the base score. Slots that training has not seen add nothing."""
+
+    def __init__(self, base: float):
+        self.weights, self.vectors, self.base = np.zeros(SLOTS, np.float32), np.zeros((SLOTS, FACTORS), np.float32), base
+
+    def score(self, slots: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
+        vectors = self.vectors[slots]
+        linear = np.bincount(texts, self.weights[slots], count)
+        sums = np.stack([np.bincount(texts, column, count) for column in vectors.T], 1)
+        squares = np.bincount(texts, (vectors**2).sum(1), count)
+        return 1 / (1 + np.exp(-np.clip(self.base + linear + weight_of_pairs(texts, count) * ((sums**2).sum(1) - squares), -30, 30)))
+
+    def train(self, rows: list[np.ndarray], labels: np.ndarray, rate: float = 0.1, decay: float = 3e-3, least: float = 5e-4) -> None:
+        """Adam on the logistic loss over the slots of each text; ``decay`` draws vectors towards 0, and slopes below ``least`` give no weight."""
+        draw = np.random.default_rng(0)
+        used = np.flatnonzero(np.bincount(np.concatenate(rows), minlength=SLOTS) >= LEAST_TEXTS)
+        place = np.full(SLOTS, -1)
+        place[used] = np.arange(len(used))
+        rows = [place[row][place[row] >= 0] for row in rows]
+        # the first column is the weight, the others the vector
+        values = np.concatenate([np.zeros((len(used), 1)), draw.normal(0, 0.05, (len(used), FACTORS))], 1).astype(np.float32)
+        first, second = np.zeros_like(values), np.zeros_like(values)
+        size = min(BATCH, len(rows))
+        order = np.concatenate([draw.permutation(len(rows)) for _ in range(STEPS * size // len(rows) + 1)])
+        for step in range(1, STEPS + 1):
+            batch = order[(step - 1) * size : step * size]
+            slots, texts = np.concatenate([rows[k] for k in batch]), np.repeat(np.arange(len(batch)), [len(rows[k]) for k in batch])
+            own = values[slots]
+            sums = np.stack([np.bincount(texts, column, len(batch)) for column in own.T], 1)
+            squares = np.bincount(texts, (own[:, 1:] ** 2).sum(1), len(batch))
+            pairs = weight_of_pairs(texts, len(batch))
+            score = self.base + sums[:, 0] + pairs * ((sums[:, 1:] ** 2).sum(1) - squares)
+            error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels[batch]) / len(batch)
+            # a term's vector moves by the sum of the others beside it
+            pull = np.concatenate([np.ones((len(own), 1)), 2 * pairs[texts, None] * (sums[texts, 1:] - own[:, 1:])], 1) * error[texts, None]
+            slope = np.stack([np.bincount(slots, column, len(used)) for column in pull.T], 1).astype(np.float32)
+            slope[:, 1:] += decay * values[:, 1:]
+            first += 0.1 * (slope - first)
+            second += 0.01 * (slope**2 - second)
+            pace = rate / (np.sqrt(second / (1 - 0.99**step)) + 1e-3)
+            values -= pace * first / (1 - 0.9**step)
+            # single terms have to earn a weight
+            values[:, 0] = np.sign(values[:, 0]) * np.maximum(np.abs(values[:, 0]) - least * pace[:, 0], 0)
+            self.base -= rate * float(error.sum())
+        self.weights[used], self.vectors[used] = values[:, 0], values[:, 1:]
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Machine:
@@ -111,44 +125,30 @@ def learn(docs: DataFrame, labels: DataFrame) -> Machine:
     labelled twice count as toxic if one label says so. Without both labels the
     machine gives every text the share of toxic ones.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     clean, toxic = labels.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
     prior = float(np.log((toxic + 0.5) / (clean + 0.5)))
-    machine = Machine(np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, FACTORS)), prior)
+    machine = Machine(prior)
     if not clean or not toxic:
         return machine
     share = F.when(F.col("toxic") == 1, min(1.0, SAMPLE / toxic)).otherwise(min(1.0, SAMPLE / clean))
     chosen = labels.where(unit_draw("toxicity", "doc_id") < share)  # about 2 * SAMPLE rows at most
 
-    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, bounds in slices(*utf8(batch["text"])):
-                keys, texts = terms(data, bounds)
-                own = [np.unique(keys[texts == k]).view(np.int64) for k in range(last - first)]
-                yield pa.record_batch([batch["toxic"][first:last], pa.array(own, pa.list_(pa.int64()))], names=["toxic", "terms"])
-
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(list_terms, "toxic int, terms array<long>").checkpoint()
-    n_clean, n_toxic = sample.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
-    if not n_clean or not n_toxic:
-        return machine
-    gap = F.abs(F.col("in_toxic") / n_toxic - F.col("in_clean") / n_clean) / F.sqrt((F.col("in_toxic") + F.col("in_clean")) / (n_toxic + n_clean))
-    best = (
-        sample.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-        .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-        .where(F.col("in_toxic") + F.col("in_clean") >= LEAST_TEXTS).orderBy(gap.desc(), "term").limit(TERMS)
-    )
-    known = np.sort(np.array([row["term"] for row in best.collect()], np.int64).view(np.uint64))
-    held = F.array_intersect("terms", F.lit(known.view(np.int64).tolist())).alias("terms")
-    rows = sample.select("toxic", held).toArrow().to_pydict()
-    order = sorted(range(len(rows["toxic"])), key=lambda k: (rows["toxic"][k], sorted(rows["terms"][k])))
-    matrix = np.zeros((len(order), len(known)), np.float32)
-    for row, k in enumerate(order):
-        matrix[row, np.searchsorted(known, np.array(rows["terms"][k], np.int64).view(np.uint64))] = 1
-    draw = np.random.default_rng(0)
-    machine = Machine(known, np.zeros(len(known)), draw.normal(0, 0.01, (len(known), FACTORS)), 0.0)
-    machine.train(matrix, np.array(rows["toxic"], np.float32)[order])
-    machine.base += prior - float(np.log(n_toxic / n_clean))
+                slots, texts = text_slots(data, bounds)
+                own = np.split(slots.astype(np.int32), np.searchsorted(texts, np.arange(1, last - first)))
+                yield pa.record_batch([batch["toxic"][first:last], pa.array([row.tobytes() for row in own], pa.binary())], names=["toxic", "slots"])
+
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", F.col("text").cast("string")).mapInArrow(list_slots, "toxic int, slots binary")
+    rows = sorted(sample.toArrow().to_pandas().itertuples(index=False, name=None))
+    answers = np.array([toxic for toxic, _ in rows])
+    if len(set(answers.tolist())) == 2:
+        odds = float(np.log(answers.mean() / (1 - answers.mean())))
+        machine.base = odds
+        machine.train([np.frombuffer(slots, np.int32) for _, slots in rows], answers)
+        machine.base += prior - odds
     return machine
 
 
@@ -162,7 +162,7 @@ def score(docs: DataFrame, machine: Machine) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, bounds in slices(*utf8(batch["text"])):
-                scores = machine.score(*machine.present(*terms(data, bounds)), last - first)
+                scores = machine.score(*text_slots(data, bounds), last - first)
                 yield pa.record_batch([batch["doc_id"][first:last], scores, (scores >= 0.5).astype(np.int32)], schema=SCORED_TYPE)
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(run, SCORED)

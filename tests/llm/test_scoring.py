@@ -1,6 +1,7 @@
 """Classifiers, encoders, the mix and the vector search on small made-up rows."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -31,6 +32,22 @@ def test_languages_of_unseen_texts(spark):
     assert language.learn(nothing(spark)) is None and language.predict(documents(spark), None).where("lang_pred = 'und'").count() == 20
 
 
+def test_many_languages_without_ids(spark):
+    # made-up languages, each with a few syllables of its own
+    def text(lang, seed):
+        draw, own = random.Random(seed), random.Random(lang)
+        syllables = ["".join(own.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)]
+        return " ".join("".join(draw.choices(syllables, k=2)) for _ in range(40))
+
+    learned = spark.createDataFrame([(None, text(k, 1000 * k + n), f"l{k}") for k in range(150) for n in range(6)], "doc_id long, text string, lang string")
+    model = language.learn(learned)
+    found = language.predict(spark.createDataFrame([(k, text(k, -k - 1)) for k in range(150)], "doc_id long, text string"), model).collect()
+    assert len(set(model.languages)) == 150
+    assert np.mean([row.lang_pred == f"l{row.doc_id}" for row in found]) >= 0.98
+    same = spark.createDataFrame([(None, "one text", "aa")] * 3000, "doc_id long, text string, lang string")
+    assert set(language.learn(same).languages) == {"aa"}
+
+
 def test_toxicity_of_unseen_texts(spark):
     rows = [(k, sentence(k, 30) + (" nastyword" if k % 3 == 0 else ""), int(k % 3 == 0)) for k in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
@@ -38,18 +55,60 @@ def test_toxicity_of_unseen_texts(spark):
     found = {row.doc_id: row.predicted for row in toxicity.score(docs, machine).collect()}
     assert np.mean([found[k] == toxic for k, _, toxic in rows if k >= 150]) >= 0.95
     assert toxicity.score(documents(spark), machine).where("score between 0 and 1").count() == 20
-    assert toxicity.learn(nothing(spark), docs.select("doc_id", "toxic").limit(0)).known.size == 0
+    assert not toxicity.learn(nothing(spark), docs.select("doc_id", "toxic").limit(0)).weights.any()
+
+
+def test_texts_toxic_through_a_pair_of_words(spark):
+    # made-up words: either of two is harmless alone, and 6,000 others are in use
+    def text(seed, kind):
+        draw = random.Random(seed)
+        words = [f"w{draw.randrange(6000):x}q" for _ in range(30)]
+        words[:2] = [("insultword", "groupword"), ("insultword", words[1]), (words[0], "groupword"), words[:2]][kind]
+        draw.shuffle(words)
+        return " ".join(words)
+
+    rows = [(k, text(k, 0 if k % 2 else 1 + k // 2 % 3), k % 2) for k in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.learn(docs, docs.where("doc_id < 4000"))
+    found = toxicity.score(docs.where("doc_id >= 4000"), machine).collect()
+    assert np.mean([row.predicted == row.doc_id % 2 for row in found]) >= 0.95
 
 
 def test_fluent_texts_score_higher(spark):
-    docs = two_languages(spark, 0, 60)
+    # made-up phrases, one of them Russian and one without spaces, against the same in another order
+    phrases = ["the old man walked slowly to the harbour", "старый человек медленно шёл домой", "今天天气很好我们去公园"]
+    draw = random.Random(5)
+    docs = spark.createDataFrame([(k, ". ".join(draw.choices(phrases, k=12))) for k in range(2000)], "doc_id long, text string")
     network = fluency.train_network(docs)
-    scores = {row.doc_id: row for row in fluency.score(documents(spark), network).collect()}
-    assert scores[7].mean_log_likelihood > scores[20].mean_log_likelihood
-    assert (scores[1].n_characters, scores[1].log_likelihood, scores[1].mean_log_likelihood) == (0, 0.0, None)
+    backwards = [" ".join(phrase.split()[::-1]) if " " in phrase else phrase[::-1] for phrase in phrases]
+    garbled = [" ".join(word[::-1] for word in phrase.split()) for phrase in phrases]
+    texts = spark.createDataFrame(list(enumerate([*phrases, *backwards, *garbled])), "doc_id long, text string")
+    means = {row.doc_id: row.mean_log_likelihood for row in fluency.score(texts, network).collect()}
+    assert all(means[k] > means[k + 3] + 0.5 and means[k] > means[k + 6] + 0.5 for k in range(3))
+
+    odd = {row.doc_id: row for row in fluency.score(documents(spark), network).collect()}
+    assert (odd[1].n_tokens, odd[1].log_likelihood, odd[1].mean_log_likelihood) == (0, 0.0, None) and len(odd) == 20
+    assert fluency.score(with_repeats(documents(spark)), network).count() == 41
     assert fluency.score(nothing(spark), fluency.train_network(nothing(spark))).count() == 0
 
 
+def test_score_is_the_sum_over_masked_tokens(spark):
+    vocabulary = fluency.Vocabulary(fluency.letter_keys(np.array([ord("a"), ord("b")])))
+    network = fluency.WindowNetwork(vocabulary)
+    draw = np.random.default_rng(2)
+    network.weights = [draw.normal(size=part.shape).astype(np.float32) for part in network.weights]
+    embed, by_class, by_member = network.weights
+    edge, tokens, total = fluency.EDGE, [0, 1, 1], 0.0
+    padded = [edge, edge, *tokens, edge, edge]
+    for at, token in enumerate(tokens):
+        around = padded[at], padded[at + 1], padded[at + 3], padded[at + 4]
+        hidden = np.append(np.tanh(sum(embed[place * fluency.CLASSES * fluency.MEMBERS + word] for place, word in enumerate(around))), 1)
+        for scores, right in ((hidden @ by_class, token // fluency.MEMBERS), (hidden @ by_member[token // fluency.MEMBERS], token % fluency.MEMBERS)):
+            total += scores[right] - np.log(np.exp(scores).sum())
+    row = fluency.score(spark.createDataFrame([(1, "A bb")], "doc_id long, text string"), network).first()
+    assert row.n_tokens == 3 and row.log_likelihood == pytest.approx(total, abs=1e-3)
+
+
 def test_tokens_are_those_of_another_encoder_and_decode_to_the_text(spark):
     import tiktoken
 
